@@ -12,3 +12,14 @@ checkpoint materialises it.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    # Functions that run inside Python workers (mapInPandas bodies) travel
+    # with their code, so executors need no installed copy of this package.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except Exception:
+    pass

@@ -105,3 +105,73 @@ def rmse(scored: DataFrame, prediction: str = "pred_rating", target: str = "rati
     """Root mean squared error and the number of scored rows; null rmse without rows."""
     err = F.col(prediction) - F.col(target)
     return scored.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.count(F.lit(1)).alias("n_test"))
+
+
+# --- SQL statements of the same results, for checking the DataFrame plans ---
+
+def _metric_ctes() -> str:
+    from watchrank.operators.recommend import RANKING_CTES
+
+    return RANKING_CTES + (
+        ", hits AS (SELECT t.subsr_id, t.\"rank\", t.program_id, CASE WHEN x.subsr_id IS NULL THEN 0 ELSE 1 END AS hit "
+        "FROM topn t LEFT JOIN (SELECT subsr_id, program_id FROM s WHERE is_test) x USING (subsr_id, program_id))"
+        ", rh AS (SELECT *, CAST(sum(hit) OVER (PARTITION BY subsr_id ORDER BY \"rank\" "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS hits_so_far FROM hits)"
+        ", tg AS (SELECT subsr_id, count(*) AS t, max(CASE WHEN program_id <> 0 THEN 1 ELSE 0 END) AS nz "
+        "FROM s WHERE is_test GROUP BY subsr_id)"
+        ", pu AS (SELECT subsr_id, count(*) AS m, sum(hit) AS h, "
+        "sum(CASE WHEN hit = 1 AND \"rank\" <= 10 THEN hits_so_far / \"rank\" END) AS ap, "
+        "sum(CASE WHEN hit = 1 AND \"rank\" <= 10 THEN hits_so_far END) AS ar FROM rh GROUP BY subsr_id)"
+        ", um AS (SELECT tg.subsr_id, CASE WHEN pu.m > 0 THEN pu.h / pu.m ELSE 0.0 END AS precision, "
+        "coalesce(pu.h / tg.t, 0.0) AS recall, "
+        "CASE WHEN tg.nz = 1 THEN coalesce(pu.ap / least(10, tg.t), 0.0) ELSE 0.0 END AS map_at_k, "
+        "CASE WHEN tg.nz = 1 THEN coalesce(pu.ar / tg.t / least(10, tg.t), 0.0) ELSE 0.0 END AS mar_at_k "
+        "FROM tg LEFT JOIN pu USING (subsr_id))"
+        + _diversity_ctes("topn", "td") + _diversity_ctes("ptop", "pd") + " "
+    )
+
+
+def _diversity_ctes(lists: str, p: str) -> str:
+    # All ordered pairs of distinct subscribers, compared rank by rank.
+    return (
+        f", {p}_v AS (SELECT subsr_id, \"rank\", program_id::DOUBLE AS x FROM {lists})"
+        f", {p}_n AS (SELECT subsr_id, sqrt(sum(x * x)) AS nx FROM {p}_v GROUP BY subsr_id)"
+        f", {p}_d AS (SELECT a.subsr_id AS ua, b.subsr_id AS ub, sum(a.x * b.x) AS d FROM {p}_v a JOIN {p}_v b "
+        f"ON a.\"rank\" = b.\"rank\" AND a.subsr_id <> b.subsr_id GROUP BY 1, 2)"
+        f", {p}_c AS (SELECT coalesce(sum(CASE WHEN na.nx > 0 AND nb.nx > 0 THEN d / (na.nx * nb.nx) ELSE 0 END), 0) "
+        f"AS total FROM {p}_d JOIN {p}_n na ON na.subsr_id = ua JOIN {p}_n nb ON nb.subsr_id = ub)"
+        f", {p} AS (SELECT CASE WHEN (SELECT count(*) FROM {p}_n) >= 2 THEN 1 - (SELECT total FROM {p}_c) / "
+        f"((SELECT count(*) FROM {p}_n) * ((SELECT count(*) FROM {p}_n) - 1)) END AS diversity)"
+    )
+
+
+METRIC_CTES = _metric_ctes()
+
+RANKED_HITS_SQL = METRIC_CTES + 'SELECT subsr_id, "rank", program_id, hit, hits_so_far FROM rh'
+USER_METRICS_SQL = METRIC_CTES + "SELECT subsr_id, precision, recall, map_at_k, mar_at_k FROM um"
+PRECISION_RECALL_AT_K_SQL = METRIC_CTES + "SELECT subsr_id, precision, recall FROM um"
+MAP_AT_K_SQL = METRIC_CTES + "SELECT subsr_id, map_at_k FROM um"
+MAR_AT_K_SQL = METRIC_CTES + "SELECT subsr_id, mar_at_k FROM um"
+LIST_DIVERSITY_SQL = METRIC_CTES + "SELECT diversity FROM td"
+POPULATION_DIVERSITY_SQL = METRIC_CTES + "SELECT diversity FROM pd"
+METRIC_SUMMARY_SQL = METRIC_CTES + (
+    "SELECT round_even(avg(precision), 5) AS Precision, round_even(avg(recall), 5) AS Recall, "
+    "round_even(avg(map_at_k), 5) AS MAP, round_even(avg(mar_at_k), 5) AS MAR, "
+    "round_even((SELECT diversity FROM td), 5) AS test_Diversity, "
+    "round_even((SELECT diversity FROM pd), 5) AS all_Diversity FROM um"
+)
+
+
+def _rmse_sql() -> str:
+    from watchrank.operators.features import PAIR_FEATURES_V2_SQL
+    from watchrank.operators.recommend import FIXTURE_SCORE_SQL
+    from watchrank.operators.split import holdout_sql
+
+    ratings = "SELECT subsr_id, program_id, use_tms_ratio AS rating FROM (" + PAIR_FEATURES_V2_SQL + ")"
+    return holdout_sql(ratings, rule="rated") + (
+        f"SELECT sqrt(avg(power(least(greatest({FIXTURE_SCORE_SQL}, 0.0), 1.0) - rating, 2))) AS rmse, "
+        "count(*) AS n_test FROM s WHERE is_test"
+    )
+
+
+RMSE_FIXTURE_SQL = _rmse_sql()

@@ -253,3 +253,67 @@ def recommendation_documents(recs: DataFrame) -> DataFrame:
         F.transform("l", lambda x: F.array(x["program_id"].cast("double"), x["pred_rating"])).alias("data"),
     )
     return lists.select("subsr_id", F.to_json(doc).alias("document"))
+
+
+# --- SQL statements of the same results, for checking the DataFrame plans ---
+
+def _fixture_score_sql(u: str = "subsr_id", i: str = "program_id") -> str:
+    terms = [
+        f"((({u} * {j + 3} + {j}) % 11 - 5)::DOUBLE / 8) * ((({i} * {j + 5} + {2 * j}) % 13 - 6)::DOUBLE / 8)"
+        for j in range(4)
+    ]
+    return f"(({i} % 7)::DOUBLE / 16 + " + " + ".join(terms) + ")"
+
+
+FIXTURE_SCORE_SQL = _fixture_score_sql()
+
+
+def _top_sql(cands: str, n: int = 10) -> str:
+    return (
+        f"SELECT subsr_id, program_id, CAST(rn AS INTEGER) AS \"rank\", pred_rating FROM ("
+        f"SELECT subsr_id, program_id, {FIXTURE_SCORE_SQL} AS pred_rating, row_number() OVER ("
+        f"PARTITION BY subsr_id ORDER BY {FIXTURE_SCORE_SQL} DESC, program_id) AS rn FROM {cands}) WHERE rn <= {n}"
+    )
+
+
+def _ctes() -> str:
+    from watchrank.operators.split import MASKED_CTE, SPLIT_CTES
+
+    return SPLIT_CTES + MASKED_CTE + (
+        ", tu AS (SELECT DISTINCT subsr_id FROM s WHERE is_test)"
+        ", it AS (SELECT DISTINCT program_id FROM r)"
+        ", seen AS (SELECT subsr_id, program_id FROM m WHERE watched = 1 AND rating IS NOT NULL)"
+        ", cand AS (SELECT tu.subsr_id, it.program_id FROM tu, it EXCEPT SELECT subsr_id, program_id FROM seen)"
+        ", topn AS (" + _top_sql("cand") + ")"
+        ", eau AS (SELECT subsr_id FROM subscribers WHERE subsr_id < (SELECT max(subsr_id) FROM r) "
+        "AND subsr_id IN (SELECT subsr_id FROM r))"
+        ", pseen AS (SELECT subsr_id, program_id FROM r WHERE watched = 1 AND rating IS NOT NULL)"
+        ", pcand AS (SELECT eau.subsr_id, it.program_id FROM eau, it EXCEPT SELECT subsr_id, program_id FROM pseen)"
+        ", ptop AS (" + _top_sql("pcand") + ") "
+    )
+
+
+# CTE chain adding: tu test users, it active programs, seen, cand, topn
+# (evaluation lists), eau eligible active users, pcand, ptop (population lists).
+RANKING_CTES = _ctes()
+
+UNSEEN_CANDIDATES_SQL = RANKING_CTES + "SELECT subsr_id, program_id FROM cand"
+SCORE_PAIRS_FIXTURE_SQL = RANKING_CTES + f"SELECT subsr_id, program_id, {FIXTURE_SCORE_SQL} AS pred_rating FROM r"
+RECOMMEND_TOP_N_SQL = RANKING_CTES + 'SELECT subsr_id, program_id, "rank", pred_rating FROM topn'
+RECOMMEND_POPULATION_SQL = RANKING_CTES + 'SELECT subsr_id, program_id, "rank", pred_rating FROM ptop'
+RECOMMEND_FOR_USER_SQL = RANKING_CTES + (
+    ", one AS (SELECT min(subsr_id) AS subsr_id FROM r)"
+    ", ucand AS (SELECT one.subsr_id, it.program_id FROM one, it EXCEPT SELECT subsr_id, program_id FROM pseen) "
+    'SELECT program_id, pred_rating, "rank" FROM (' + _top_sql("ucand") + ")"
+)
+WIDE_RECOMMENDATIONS_SQL = RANKING_CTES + "SELECT subsr_id, " + ", ".join(
+    f'max(CASE WHEN "rank" = {r + 1} THEN program_id END) AS vod_{r}' for r in range(10)
+) + " FROM topn GROUP BY subsr_id"
+POPULARITY_TOP_N_SQL = RANKING_CTES + (
+    ", aud AS (SELECT program_id, count(*)::DOUBLE AS score FROM r GROUP BY program_id)"
+    ", wseen AS (SELECT subsr_id, program_id FROM r WHERE watched = 1)"
+    ", qcand AS (SELECT eau.subsr_id, it.program_id FROM eau, it EXCEPT SELECT subsr_id, program_id FROM wseen) "
+    'SELECT subsr_id, program_id, CAST(rn AS INTEGER) AS "rank", score FROM ('
+    "SELECT q.subsr_id, q.program_id, aud.score, row_number() OVER (PARTITION BY q.subsr_id "
+    "ORDER BY aud.score DESC, q.program_id) AS rn FROM qcand q JOIN aud USING (program_id)) WHERE rn <= 10"
+)

@@ -146,3 +146,27 @@ def holdout_sql(ratings_sql: str, rule: str = "positive", seed: int = 0, fractio
     cond = "rating > 0" if rule == "positive" else "rating IS NOT NULL"
     return _HOLDOUT_CTE.replace("{ratings}", ratings_sql).replace("{seed}", str(seed)).replace(
         "{eligible}", cond).replace("{fraction}", repr(fraction))
+
+
+def _split_ctes() -> str:
+    from watchrank.operators.features import RATINGS_SQL
+
+    return holdout_sql(RATINGS_SQL)
+
+
+# CTE chain: r = ratings, s = eligible pairs with is_test, m = masked ratings.
+SPLIT_CTES = _split_ctes()
+MASKED_CTE = (
+    ", m AS (SELECT r.subsr_id, r.program_id, CASE WHEN s.is_test THEN NULL ELSE r.rating END AS rating, "
+    "r.watched FROM r LEFT JOIN s USING (subsr_id, program_id)) "
+)
+
+HOLDOUT_SPLIT_SQL = SPLIT_CTES + "SELECT subsr_id, program_id, rating, is_test FROM s"
+MASK_HOLDOUT_SQL = SPLIT_CTES + MASKED_CTE + "SELECT subsr_id, program_id, rating, watched FROM m"
+INTERACTIONS_SQL = (
+    SPLIT_CTES + MASKED_CTE + "SELECT subsr_id, program_id, 1 AS interaction, rating AS weight FROM m "
+    "WHERE rating IS NOT NULL AND watched IS NOT NULL"
+)
+SEEN_ITEMS_SQL = (
+    SPLIT_CTES + MASKED_CTE + "SELECT subsr_id, program_id FROM m WHERE watched = 1 AND rating IS NOT NULL"
+)
