@@ -296,3 +296,94 @@ def rmse_fixture(spark: SparkSession, base: str) -> DataFrame:
     pred = F.least(F.greatest(fixture_score_expr(), F.lit(0.0)), F.lit(1.0))
     test = ctx.test_pairs().withColumn("pred_rating", pred)
     return metrics.rmse(test)
+
+
+# --- sinks -------------------------------------------------------------------
+
+def export_catalog_csv(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Valid catalog written as headerless CSV; returns the lines read back."""
+    from watchrank.sources import sinks
+
+    target = path or RunContext(spark, base).out_dir("catalog-csv")
+    sinks.export_csv(validate.valid_catalog(TableSource(spark, base).programs()), target)
+    return sinks.read_lines(spark, target)
+
+
+def export_recommendations_json(spark: SparkSession, base: str, week: int = 40, n: int = 10,
+                                path: str | None = None) -> DataFrame:
+    """Every active subscriber's stand-in list as one JSON document each,
+    written as JSON lines to a folder of its own and read back."""
+    from watchrank.sources import sinks
+
+    ctx = RunContext(spark, base, week)
+    r = ctx.ratings()
+    recs = recommend.recommend_top_n(_fixture_for(ctx), r.select("subsr_id"), ctx.items(),
+                                     split.seen_items(r, "positive"), n)
+    target = path or ctx.out_dir("recommendation-documents")
+    sinks.write_documents(recommend.recommendation_documents(recs), target)
+    return spark.read.schema("subsr_id long, document string").json(target)
+
+
+def export_metrics_snapshot(spark: SparkSession, base: str, week: int = 40, path: str | None = None) -> DataFrame:
+    from watchrank.sources import sinks
+
+    ctx = RunContext(spark, base, week)
+    return sinks.export_metrics_snapshot(fixture_summary(ctx), path or ctx.out_dir("metrics-snapshot"))
+
+
+def append_metric_history(spark: SparkSession, base: str, week: int = 40, run_id: str = "daily",
+                          history_path: str | None = None, series_path: str | None = None) -> DataFrame:
+    """Record the week's summary twice into a history; the second write
+    replaces the first, so the history holds six rows for (run, week)."""
+    from watchrank.sources import sinks
+
+    ctx = RunContext(spark, base, week)
+    history = history_path or ctx.out_dir("metric-history")
+    series = series_path or ctx.out_dir("metric-series")
+    summary = fixture_summary(ctx).cache()
+    sinks.append_metric_history(summary, run_id, week, history, series)
+    return sinks.append_metric_history(summary, run_id, week, history, series)
+
+
+def weekly_replay_backtest(spark: SparkSession, base: str, first_week: int = 40, last_week: int = 44,
+                           run_id: str = "daily", history_path: str | None = None) -> DataFrame:
+    from watchrank.plans.replay import weekly_replay
+
+    path = history_path or RunContext(spark, base).out_dir("replay-history")
+    return weekly_replay(spark, base, path, first_week, last_week, run_id)
+
+
+def metric_series_documents(spark: SparkSession, base: str, first_week: int = 40, last_week: int = 44,
+                            run_id: str = "daily", start_label: str = "2024.09.01") -> DataFrame:
+    """Replay the week range, then one series document per metric (written and returned)."""
+    from watchrank.plans.replay import weekly_replay
+    from watchrank.sources import sinks
+
+    ctx = RunContext(spark, base)
+    series = ctx.out_dir("metric-series")
+    history = weekly_replay(spark, base, ctx.out_dir("replay-history"), first_week, last_week, run_id,
+                            series_path=series, start_label=start_label)
+    return sinks.series_documents(history, start_label).select("name", "document")
+
+
+def next_cutoff_week(spark: SparkSession, base: str, first_week: int = 40, last_week: int = 44,
+                     run_id: str = "daily", other_run: str = "weekly") -> DataFrame:
+    """Replay the week range for ``run_id``, then where each run resumes."""
+    from watchrank.plans.replay import weekly_replay
+    from watchrank.sources import sinks
+
+    path = RunContext(spark, base).out_dir("replay-history")
+    weekly_replay(spark, base, path, first_week, last_week, run_id)
+    return sinks.next_cutoff_week(sinks.read_history(spark, path), [run_id, other_run], first_week)
+
+
+def model_publish_roundtrip(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Publish the stand-in model over all active ids and read it back."""
+    from watchrank.models.factors import read_model_table, save_model
+    from watchrank.plans.context import active_ids
+
+    ctx = RunContext(spark, base, None)
+    users_df, items_df = active_ids(ctx)
+    target = path or ctx.out_dir("model")
+    save_model(fixture_model(users_df, items_df), target)
+    return read_model_table(spark, target)
