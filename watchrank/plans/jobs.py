@@ -387,3 +387,61 @@ def model_publish_roundtrip(spark: SparkSession, base: str, path: str | None = N
     target = path or ctx.out_dir("model")
     save_model(fixture_model(users_df, items_df), target)
     return read_model_table(spark, target)
+
+
+# --- incremental maintenance and approximate statistics ----------------------
+
+def streaming_pair_watch_stats(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the watch log into a per-pair table; returns its current content."""
+    from watchrank.streaming import pair_stats
+    from watchrank.streaming.sources import stream_table
+
+    root = state_dir or RunContext(spark, base).out_dir("stream-watch-stats")
+    stats = pair_stats.watch_stats_stream(stream_table(spark, base, "watch_log"))
+    pair_stats.run_keyed_state(stats, root + "/table", root + "/checkpoint")
+    return pair_stats.current_state(spark, root + "/table", ["watch_tms_max", "watch_cnt"])
+
+
+def streaming_pair_click_stats(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the click log into a per-pair table; returns its current content."""
+    from watchrank.streaming import pair_stats
+    from watchrank.streaming.sources import stream_table
+
+    root = state_dir or RunContext(spark, base).out_dir("stream-click-stats")
+    stats = pair_stats.click_stats_stream(stream_table(spark, base, "click_log"))
+    pair_stats.run_keyed_state(stats, root + "/table", root + "/checkpoint")
+    return pair_stats.current_state(spark, root + "/table", ["click_cnt", "last_click_dt"])
+
+
+def streaming_item_audience(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """Stream both logs into first-seen (program, subscriber) pairs; returns audiences."""
+    from watchrank.streaming import audience
+    from watchrank.streaming.sources import stream_table
+
+    root = state_dir or RunContext(spark, base).out_dir("stream-audience")
+    pairs = audience.audience_pairs_stream(stream_table(spark, base, "watch_log"), stream_table(spark, base, "click_log"))
+    audience.run_audience_pairs(pairs, root + "/pairs", root + "/checkpoint")
+    return audience.current_audience(spark, root + "/pairs")
+
+
+def ratings_upsert(spark: SparkSession, base: str, table_path: str | None = None, window_days: int = 28) -> DataFrame:
+    """Merge both logs into a ratings table batch by batch in arrival order."""
+    from watchrank.streaming.upsert import upsert_ratings
+
+    s = TableSource(spark, base)
+    path = table_path or RunContext(spark, base).out_dir("ratings-table")
+    return upsert_ratings(s.watch_log(), s.click_log(), path, window_days)
+
+
+def approx_item_audience(spark: SparkSession, base: str, week: int = 40) -> DataFrame:
+    from watchrank.operators.approx import approx_item_audience as estimate
+
+    s = TableSource(spark, base)
+    return estimate(s.watch_log(), s.click_log(), week)
+
+
+def approx_quantile_caps(spark: SparkSession, base: str, week: int = 40) -> DataFrame:
+    from watchrank.operators.approx import approx_quantile_caps as estimate
+
+    s = TableSource(spark, base)
+    return estimate(s.watch_log(), s.click_log(), week)
