@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchrank.config import fresh_dir, output_root
+from watchrank.config import ensure_checkpoint_dir, fresh_dir, output_root
 from watchrank.operators import features, split
 from watchrank.sources.tables import TableSource
 
@@ -44,6 +44,15 @@ class RunContext:
         history (``week=None``, weekly runs)."""
         return self._memo("ratings", lambda: features.ratings(self.watch_log(), self.click_log(), self.week))
 
+    def materialize(self) -> "RunContext":
+        """Checkpoint the ratings once for runs that read them many times
+        (split, masks, candidates, metrics); also cuts their lineage."""
+        if "ratings_done" not in self._cache:
+            ensure_checkpoint_dir(self.spark)
+            self._cache["ratings"] = self.ratings().checkpoint()
+            self._cache["ratings_done"] = True
+        return self
+
     def holdout(self) -> split.Holdout:
         return self._memo("holdout", lambda: split.fit_holdout(self.ratings(), self.fraction, self.seed, self.rule))
 

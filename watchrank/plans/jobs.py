@@ -190,10 +190,12 @@ def _fixture_for(ctx: RunContext):
 
 
 def recommend_top_n_with(ctx: RunContext, n: int = 10) -> DataFrame:
-    """Evaluation lists: test subscribers, candidates unseen in training."""
+    """Evaluation lists: test subscribers, candidates unseen in training.
+    Checkpointed once, since every metric of the run reads them."""
+    ctx.materialize()
     return ctx._memo(("topn", n), lambda: recommend.recommend_top_n(
         _fixture_for(ctx), ctx.test_users(), ctx.items(), split.seen_items(ctx.masked(), ctx.rule), n
-    ))
+    ).checkpoint())
 
 
 def recommend_top_n(spark: SparkSession, base: str, week: int = 40, n: int = 10) -> DataFrame:
@@ -211,6 +213,7 @@ def recommend_for_user(spark: SparkSession, base: str, week: int = 40, n: int =
 
 
 def recommend_population_with(ctx: RunContext, n: int = 10) -> DataFrame:
+    ctx.materialize()
     r = ctx.ratings()
     who = users.eligible_active_users(ctx.source.subscribers(), r)
     return recommend.recommend_top_n(_fixture_for(ctx), who, ctx.items(), split.seen_items(r, "positive"), n)

@@ -34,6 +34,7 @@ def _lists(model: FactorModel, who: DataFrame, ctx: RunContext, seen: DataFrame,
 def evaluate_run(ctx: RunContext, fit, population: DataFrame, n: int = 10) -> tuple[DataFrame, FactorModel, DataFrame]:
     """Fit on training pairs, evaluate, refit on all pairs; returns the
     summary row, the refit model and the population lists."""
+    ctx.materialize()
     train_model = fit(split.interactions(ctx.masked(), ctx.rule))
     test_lists = _lists(train_model, ctx.test_users(), ctx, split.seen_items(ctx.masked(), ctx.rule), n)
     per_user = metrics.user_metrics(test_lists, ctx.test_pairs(), n)
