@@ -132,6 +132,24 @@ def test_holdout_is_exact_and_partition_free(spark):
     assert train.count() + test.count() == n
 
 
+def test_holdout_refines_boundary_bucket(spark, monkeypatch):
+    ctx = RunContext(spark, data_dir("sf0.01"), 40)
+    r = ctx.ratings()
+    whole = split.fit_holdout(r, 0.25, 0, "positive")
+    # A tiny boundary forces several prefix passes; the threshold must not move.
+    monkeypatch.setattr(split, "BOUNDARY_ROWS", 3)
+    refined = split.fit_holdout(r, 0.25, 0, "positive")
+    assert refined == whole
+    ordered = (
+        r.where(split.eligible("positive"))
+        .select(split.pair_digest(0).alias("d"), "subsr_id", "program_id")
+        .orderBy("d", "subsr_id", "program_id")
+        .collect()
+    )
+    kth = ordered[whole.n_test - 1]
+    assert whole.threshold == (kth["d"], kth["subsr_id"], kth["program_id"])
+
+
 def test_dense_index(spark):
     ids = spark.createDataFrame([(x,) for x in [5, 3, 3, 2 ** 40, 7, None, 11]], "k long")
     got = {r["k"]: r["idx"] for r in matrix.dense_index(ids, "k", partitions=3).collect()}

@@ -6,9 +6,10 @@ program_id). Membership is therefore a pure function of the pair and one
 threshold tuple, independent of row order and partitioning.
 
 Finding the threshold needs the k-th smallest digest, not a global sort:
-pairs are counted per digest prefix (at most 16**4 buckets, a small table),
-the bucket that holds the k-th pair is located from those counts, and only
-that bucket, about n / 16**L rows, is ordered. Once the threshold is known,
+pairs are counted per digest prefix (at most 16**4 buckets per pass, a small
+table), the bucket that holds the k-th pair is located from those counts and
+split again while it is large, and only the last bucket, at most about
+50,000 rows, is ordered. Once the threshold is known,
 ``is_test`` is a plain column expression, so masking the ratings or picking
 the test pairs needs no join.
 """
@@ -63,13 +64,25 @@ class Holdout:
         return F.coalesce(eligible(self.rule), F.lit(False)) & before
 
 
-def _prefix_length(n: int) -> int:
-    # Aim for about 50,000 pairs in the boundary bucket; at most 65,536 buckets.
-    return max(1, min(4, math.ceil(math.log(max(n, 1) / 50_000, 16)) if n > 50_000 else 1))
+# Rows of the boundary bucket that are finally ordered in one task.
+BOUNDARY_ROWS = 50_000
+
+
+def _prefix_step(size: int) -> int:
+    """Hex digits to add to the bucket prefix so that a bucket of ``size``
+    pairs splits into buckets of about ``BOUNDARY_ROWS``; at most 4 digits
+    (65,536 counts returned to the driver) per pass."""
+    return max(1, min(4, math.ceil(math.log(size / BOUNDARY_ROWS, 16))))
 
 
 def fit_holdout(ratings: DataFrame, fraction: float = 0.25, seed: int = 0, rule: str = "positive") -> Holdout:
-    """Locate the threshold of the holdout over ``ratings`` (pairs with a rating column)."""
+    """Locate the threshold of the holdout over ``ratings`` (pairs with a rating column).
+
+    Each pass counts the pairs of the current bucket per longer digest
+    prefix and keeps the sub-bucket holding the k-th pair, until that bucket
+    is small enough to order in one task. Digests are uniform, so one pass
+    per 4 hex digits (a factor of 65,536) suffices: two passes for 10**12 pairs.
+    """
     ensure_checkpoint_dir(ratings.sparkSession)
     pairs = (
         ratings.where(eligible(rule))
@@ -80,21 +93,24 @@ def fit_holdout(ratings: DataFrame, fraction: float = 0.25, seed: int = 0, rule:
     k = math.ceil(fraction * n)
     if k == 0:
         return Holdout(rule, seed, fraction, n, 0, None)
-    length = _prefix_length(n)
-    buckets = (
-        pairs.groupBy(F.substring("digest", 1, length).alias("bucket"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
-    )
-    seen = 0
-    for row in sorted(buckets, key=lambda r: r["bucket"]):
-        if seen + row["n"] >= k:
-            bucket, rank = row["bucket"], k - seen
-            break
-        seen += row["n"]
+    prefix, rank, size = "", k, n
+    while size > BOUNDARY_ROWS and len(prefix) < 32:
+        length = len(prefix) + _prefix_step(size)
+        buckets = (
+            pairs.where(F.col("digest").startswith(prefix))
+            .groupBy(F.substring("digest", 1, length).alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .collect()
+        )
+        seen = 0
+        for row in sorted(buckets, key=lambda r: r["bucket"]):
+            if seen + row["n"] >= rank:
+                prefix, rank, size = row["bucket"], rank - seen, row["n"]
+                break
+            seen += row["n"]
     order = Window.orderBy("digest", "subsr_id", "program_id")
     hit = (
-        pairs.where(F.substring("digest", 1, length) == F.lit(bucket))
+        pairs.where(F.col("digest").startswith(prefix))
         .withColumn("_r", F.row_number().over(order))
         .where(F.col("_r") == rank)
         .first()
