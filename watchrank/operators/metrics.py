@@ -65,21 +65,26 @@ def list_diversity(recs: DataFrame, n: int = 10) -> DataFrame:
     missing ranks; a zero vector has cosine 0 with everything).
 
     With unit vectors y_a, the sum over ordered pairs a != b of y_a . y_b is
-    |sum_a y_a|^2 - (number of non-zero lists), so one aggregate per rank
-    replaces the all-pairs comparison. Null with fewer than two subscribers.
+    |sum_a y_a|^2 - (number of non-zero lists), so the all-pairs comparison
+    becomes one pass: a per-subscriber aggregate (the list vector and its
+    norm, combined map-side) and one global aggregate of the unit vectors.
+    Null with fewer than two subscribers.
     """
-    by_user = Window.partitionBy("subsr_id")
-    rows = recs.where(F.col("rank") <= n).select(
-        "subsr_id", "rank", F.col("program_id").cast("double").alias("x")
-    ).withColumn("norm", F.sqrt(F.sum(F.col("x") * F.col("x")).over(by_user)))
-    unit = rows.select("subsr_id", "rank", F.when(F.col("norm") > 0, F.col("x") / F.col("norm")).otherwise(0.0).alias("y"), "norm")
-    per_rank = unit.groupBy("rank").agg(F.sum("y").alias("s"))
-    squares = per_rank.agg(F.sum(F.col("s") * F.col("s")).alias("ss")).scalar()
-    users = recs.agg(F.count_distinct("subsr_id")).scalar()
-    nonzero = unit.where(F.col("norm") > 0).agg(F.count_distinct("subsr_id")).scalar()
-    spark = recs.sparkSession
-    mean_cos = (squares - nonzero) / (users * (users - F.lit(1)))
-    return spark.range(1).select(
+    x = F.col("program_id").cast("double")
+    per_user = recs.groupBy("subsr_id").agg(
+        F.sqrt(F.sum(F.when(F.col("rank").between(1, n), x * x))).alias("norm"),
+        *[F.sum(F.when(F.col("rank") == r, x)).alias(f"x{r}") for r in range(1, n + 1)],
+    )
+    nonzero = F.col("norm") > 0
+    totals = per_user.agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count(F.when(nonzero, 1)).alias("nonzero"),
+        *[F.sum(F.when(nonzero, F.col(f"x{r}") / F.col("norm"))).alias(f"s{r}") for r in range(1, n + 1)],
+    )
+    squares = sum((F.coalesce(F.col(f"s{r}"), F.lit(0.0)) ** 2 for r in range(1, n + 1)), F.lit(0.0))
+    users = F.col("users")
+    mean_cos = (squares - F.col("nonzero")) / (users * (users - F.lit(1)))
+    return totals.select(
         F.when(users >= 2, F.lit(1.0) - F.coalesce(mean_cos, F.lit(0.0))).cast("double").alias("diversity")
     )
 
