@@ -72,7 +72,16 @@ def score_matrix(ratings: DataFrame, rule: str = "positive", value: str = "seen"
         cell = seen_flag(rule)
     else:
         cell = F.col("rating")
-    items = [r[0] for r in ratings.select("program_id").distinct().orderBy("program_id").collect()]
+    # At most spark.sql.pivotMaxValues columns (Spark's own pivot limit);
+    # one more is fetched only to detect a larger program list.
+    limit = int(ratings.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
+    distinct = ratings.select("program_id").distinct().orderBy("program_id").limit(limit + 1)
+    items = [r[0] for r in distinct.collect()]
+    if len(items) > limit:
+        raise ValueError(
+            f"more than {limit} active programs; a wide table needs one column each "
+            "(raise spark.sql.pivotMaxValues or use the long ratings table)"
+        )
     return (
         ratings.select("subsr_id", "program_id", cell.alias("cell"))
         .groupBy("subsr_id")
