@@ -19,6 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchrank.config import ensure_checkpoint_dir
 from watchrank.functions.measures import age_days, watch_ratio
 from watchrank.functions.weeks import week_upto
 from watchrank.sources.validate import is_valid, keyed
@@ -165,8 +166,13 @@ def pair_features(
     watch_log: DataFrame, click_log: DataFrame, week: int | None = 40, years: Iterable[int] | None = None, q: float = 0.95
 ) -> DataFrame:
     """Daily per-pair features: capped click count, inverted click recency
-    (larger is more recent), best watched share and capped viewing count."""
-    pairs = pair_activity(watch_log, click_log, week, years)
+    (larger is more recent), best watched share and capped viewing count.
+
+    The click anchor, both caps and the largest recency are scalars over the
+    pair table, so the pair table is checkpointed first: the logs are
+    scanned and shuffled once instead of once per scalar."""
+    ensure_checkpoint_dir(watch_log.sparkSession)
+    pairs = pair_activity(watch_log, click_log, week, years).checkpoint()
     anchor = pairs.agg(F.max("last_click_dt")).scalar()
     pairs = pairs.withColumn("recency", age_days("last_click_dt", anchor))
     caps = quantile_caps_of(pairs, q)
