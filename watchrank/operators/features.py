@@ -133,10 +133,13 @@ def pair_watch_stats(watch_log: DataFrame, week: int | None = 40, years: Iterabl
 
 def pair_click_stats(click_log: DataFrame, week: int | None = 40, years: Iterable[int] | None = None) -> DataFrame:
     """Per pair with a valid click: named clicks and the age of its latest click."""
-    stats = valid_activity(click_log, week, years).groupBy(*PAIR).agg(
+    clicks = valid_activity(click_log, week, years)
+    stats = clicks.groupBy(*PAIR).agg(
         F.count("program_name").alias("click_cnt"), F.max("log_dt").alias("last_click_dt")
     )
-    anchor = stats.agg(F.max("last_click_dt")).scalar()
+    # The latest click of all pairs is the latest click of the rows they are
+    # grouped from; a global aggregate of the log needs no pair shuffle.
+    anchor = clicks.agg(F.max("log_dt")).scalar()
     return stats.select(*PAIR, "click_cnt", age_days("last_click_dt", anchor).alias("click_recency"))
 
 
