@@ -135,7 +135,7 @@ def eligible_users(spark: SparkSession, base: str, week: int = 40) -> DataFrame:
 
 
 def eligible_active_users(spark: SparkSession, base: str, week: int = 40) -> DataFrame:
-    ctx = RunContext(spark, base, week)
+    ctx = RunContext(spark, base, week).materialize()
     return users.eligible_active_users(ctx.source.subscribers(), ctx.ratings())
 
 
@@ -173,7 +173,7 @@ def seen_items(spark: SparkSession, base: str, week: int = 40, rule: str = "posi
 
 
 def unseen_candidates(spark: SparkSession, base: str, week: int = 40, rule: str = "positive") -> DataFrame:
-    ctx = RunContext(spark, base, week, rule)
+    ctx = RunContext(spark, base, week, rule).materialize()
     return recommend.unseen_candidates(ctx.test_users(), ctx.items(), split.seen_items(ctx.masked(), rule))
 
 
@@ -204,7 +204,7 @@ def recommend_top_n(spark: SparkSession, base: str, week: int = 40, n: int = 10)
 
 def recommend_for_user(spark: SparkSession, base: str, week: int = 40, n: int = 10,
                        subscriber: int | None = None) -> DataFrame:
-    ctx = RunContext(spark, base, week)
+    ctx = RunContext(spark, base, week).materialize()
     r = ctx.ratings()
     who = r.agg(F.min("subsr_id").alias("subsr_id")) if subscriber is None else spark.createDataFrame(
         [(int(subscriber),)], "subsr_id long")
@@ -229,7 +229,7 @@ def recommend_population(spark: SparkSession, base: str, week: int = 40, n: int
 
 
 def popularity_top_n(spark: SparkSession, base: str, week: int = 40, n: int = 10) -> DataFrame:
-    ctx = RunContext(spark, base, week)
+    ctx = RunContext(spark, base, week).materialize()
     r = ctx.ratings()
     who = users.eligible_active_users(ctx.source.subscribers(), r)
     seen = r.where(F.col("watched") == 1).select("subsr_id", "program_id")
