@@ -1,7 +1,7 @@
 """Grades of toxicity by cumulative-link ordinal regression.
 
-One weight for each word says how far it moves a text up the scale, and a row of
-ascending thresholds cuts the scale into grades: P(grade <= k) is the logistic
+One weight for each word or word beginning says how far it moves a text up the
+scale, and a row of ascending thresholds cuts the scale into grades: P(grade <= k) is the logistic
 function of threshold k less the text's place. All thresholds share the weights.
 The result is the expected grade.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log1p
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,18 @@ from watchrank.llm.common import written
 #: Everything but letters parts words; A-Z count as a-z. Bytes above 127 belong to letters.
 _LETTERS = bytes(b if b > 127 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
 
-#: The same words for Spark, of letters only.
-_NO_LETTER = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Beginnings of words, in bytes, that are features beside the words: stems take many endings.
+STEMS = (5, 6, 7, 8)
+
+
+def features(text: str, wanted: dict[bytes, float] | None = None) -> Counter[bytes]:
+    """How often each word and each word beginning stands in a text; `wanted` leaves out the others."""
+    found: Counter[bytes] = Counter()
+    for word, count in Counter(text.encode().translate(_LETTERS).split()).items():
+        for feature in (word, *[word[:n] for n in STEMS if n < len(word)]):
+            if wanted is None or feature in wanted:
+                found[feature] += count
+    return found
 
 
 @dataclass
@@ -33,8 +44,7 @@ class OrdinalModel:
 
     def place(self, text: str) -> float:
         """Where a text stands on the scale: weighted words, a repeated one less each time."""
-        found = Counter(w for w in text.encode().translate(_LETTERS).split() if w in self.words)
-        return sum(self.words[w] * np.log1p(n) for w, n in found.items())
+        return sum(self.words[w] * log1p(n) for w, n in features(text, self.words).items())
 
     def grades(self, places: np.ndarray) -> np.ndarray:
         """(texts, grades): the probability of each grade."""
@@ -43,7 +53,7 @@ class OrdinalModel:
 
 
 def fit_ordinal(features: np.ndarray, grades: np.ndarray, count: int, steps: int = 1500, rate: float = 0.05,
-                decay: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+                decay: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds of `count` grades, by gradient ascent on the likelihood.
 
     Thresholds are a first one and positive gaps, so they can't cross.
@@ -68,18 +78,24 @@ def fit_ordinal(features: np.ndarray, grades: np.ndarray, count: int, steps: int
     return p[:size], p[size] + np.concatenate([[0.0], np.cumsum(np.exp(p[size + 1:]))])
 
 
-def telling_words(labelled: DataFrame, most: int = 500) -> list[str]:
-    """Words that set toxic texts apart: the largest score of a two-proportion test on document counts."""
-    words = labelled.select("toxic", F.explode(F.array_distinct(F.split(
-        F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), _NO_LETTER))).alias("word")).where("word <> ''")
-    totals = labelled.groupBy("toxic").count()
-    n = {r["toxic"]: r["count"] for r in totals.collect()}
-    toxic, clean = n.get(1, 0), n.get(0, 0)
-    counts = words.groupBy("word").agg(F.sum(F.col("toxic")).alias("hits"), F.count("*").alias("docs")).where("docs >= 3")
+def telling_words(labelled: DataFrame, most: int = 400) -> list[bytes]:
+    """Words and word beginnings that set toxic texts apart: the largest scores of a
+    two-proportion test on the numbers of documents, toxic and clean."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for toxic, text in zip(*(c.to_pylist() for c in batch.columns)):
+                found = list(features(text))
+                yield pa.RecordBatch.from_arrays([pa.array([toxic] * len(found), pa.int32()), pa.array(found, pa.binary())],
+                                                 names=["toxic", "word"])
+
+    n = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    toxic, clean = max(1, n.get(1, 0)), max(1, n.get(0, 0))
+    counts = labelled.select("toxic", "text").mapInArrow(work, "toxic int, word binary").groupBy("word").agg(
+        F.sum("toxic").alias("hits"), F.count("*").alias("docs")).where("hits >= 3")
     share = F.col("docs") / (toxic + clean)
-    score = (F.col("hits") / max(toxic, 1) - (F.col("docs") - F.col("hits")) / max(clean, 1)) / F.sqrt(
-        share * (1 - share) * (1 / max(toxic, 1) + 1 / max(clean, 1)) + 1e-9)
-    return [r["word"] for r in counts.select("word", score.alias("score")).where("score > 4").orderBy(
+    score = (F.col("hits") / toxic - (F.col("docs") - F.col("hits")) / clean) / F.sqrt(
+        share * (1 - share) * (1 / toxic + 1 / clean) + 1e-9)
+    return [bytes(r["word"]) for r in counts.select("word", score.alias("score")).where("score > 4").orderBy(
         F.desc("score"), "word").limit(most).collect()]
 
 
@@ -98,7 +114,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, levels: int =
     share = F.when(F.col("toxic") == 1, min(1.0, per_label / counts[1])).otherwise(min(1.0, per_label / counts[0]))
     sample = written(docs.select("doc_id", "text").where("text is not null").join(
         F.broadcast(chosen.where(even < share).select("doc_id", "toxic")), "doc_id"), "toxicity-sample")
-    words = [w.encode() for w in telling_words(sample)]
+    words = telling_words(sample)
     if not words:
         return None
     unit = OrdinalModel({w: float(i) for i, w in enumerate(words)}, np.zeros(1))
@@ -106,7 +122,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, levels: int =
     features = np.zeros((len(rows), len(words)))
     for row, r in enumerate(rows):
         features[row, r["places"]] = np.log1p(r["counts"])
-    toxic, density = np.array([r["toxic"] for r in rows]), np.array([sum(r["counts"]) / max(1, r["n_words"]) for r in rows])
+    toxic, density = np.array([r["toxic"] for r in rows]), np.array([sum(r["counts"]) / max(1, r["n_chars"]) for r in rows])
     steps = np.quantile(density[toxic == 1], np.arange(1, levels) / levels)
     grades = np.where(toxic == 1, 1 + np.searchsorted(steps, density, "left"), 0)
     weights, thresholds = fit_ordinal(features, grades, levels + 1)
@@ -117,13 +133,13 @@ def _count_words(sample: DataFrame, unit: OrdinalModel) -> DataFrame:
     """How often each telling word stands in each text; `unit` maps a word to its number."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            split = [t.as_py().encode().translate(_LETTERS).split() for t in batch.column(1)]
-            found = [Counter(int(unit.words[w]) for w in words if w in unit.words) for words in split]
+            texts = batch.column(1).to_pylist()
+            found = [{int(unit.words[w]): n for w, n in features(t, unit.words).items()} for t in texts]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(w) for w in split], pa.int64()), pa.array([list(c) for c in found], pa.list_(pa.int32())),
-                pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))], names=["toxic", "n_words", "places", "counts"])
+                batch.column(0), pa.array([len(t) for t in texts], pa.int64()), pa.array([list(c) for c in found], pa.list_(pa.int32())),
+                pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))], names=["toxic", "n_chars", "places", "counts"])
 
-    return sample.select("toxic", "text").mapInArrow(work, "toxic int, n_words long, places array<int>, counts array<int>")
+    return sample.select("toxic", "text").mapInArrow(work, "toxic int, n_chars long, places array<int>, counts array<int>")
 
 
 def grade(docs: DataFrame, model: OrdinalModel | None) -> DataFrame:
