@@ -105,14 +105,11 @@ def test_quarantine_keeps_left_out_rows(spark, tiny, tmp_path):
     assert reasons == ["e_bool = 1", "e_bool is null"]
 
 
-def test_score_matrix_refuses_too_many_columns(spark, tiny):
+def test_score_matrix_has_a_column_for_every_program(spark, tiny):
     n_programs = jobs.ratings(spark, tiny).select("program_id").distinct().count()
     old = spark.conf.get("spark.sql.pivotMaxValues")
     spark.conf.set("spark.sql.pivotMaxValues", str(n_programs - 1))
     try:
-        with pytest.raises(ValueError, match="active programs"):
-            jobs.score_matrix(spark, tiny)
-        spark.conf.set("spark.sql.pivotMaxValues", str(n_programs))
         assert len(jobs.score_matrix(spark, tiny).columns) == n_programs + 1
     finally:
         spark.conf.set("spark.sql.pivotMaxValues", old)

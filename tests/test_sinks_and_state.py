@@ -1,6 +1,7 @@
 """Sinks, the metric history, the weekly replay and incremental state."""
 
 import csv
+import datetime as dt
 import io
 import json
 import os
@@ -14,9 +15,11 @@ from conftest import data_dir
 from tiny import write_tables
 from watchrank.models.factors import fixture_model, load_model, read_model_table, save_model
 from watchrank.operators import catalog, features, metrics
+from watchrank.operators.recommend import recommendation_documents
 from watchrank.plans import jobs
 from watchrank.sources import sinks
 from watchrank.sources.tables import TableSource
+from watchrank.streaming.upsert import upsert_ratings
 
 
 @pytest.fixture(scope="module")
@@ -143,6 +146,31 @@ def test_ratings_upsert_is_idempotent(spark, tiny, scratch):
     assert batches > 3
 
 
+def test_ratings_upsert_finds_rows_that_arrive_between_runs(spark, tiny, scratch):
+    source = TableSource(spark, tiny)
+    watch, clicks, table = source.watch_log(), source.click_log(), scratch + "/ratings"
+    cut = watch.agg(F.min("load_dt")).first()[0] + dt.timedelta(days=3)
+    early = F.col("load_dt") <= F.lit(cut).cast("timestamp_ntz")
+    rows = lambda df: sorted(map(tuple, df.select("subsr_id", "program_id", "rating", "watched").collect()), key=str)
+    upsert_ratings(watch.where(early), clicks.where(early), table, 28)
+    assert rows(upsert_ratings(watch, clicks, table, 28)) == rows(features.ratings(watch, clicks, None))
+
+
+def test_csv_keeps_line_breaks_inside_a_row(spark, scratch):
+    df = spark.createDataFrame([(1, 'two\nlines, "quoted"'), (2, None), (3, ""), (4, " padded ")], "id long, name string")
+    sinks.export_csv(df, scratch + "/csv")
+    lines = {r["line"] for r in sinks.read_csv_rows(spark, scratch + "/csv", df.schema).collect()}
+    assert lines == {'1,"two\nlines, ""quoted"""', "2,", '3,""', "4, padded "}
+
+
+def test_documents_for_subscribers_without_candidates(spark):
+    recs = spark.createDataFrame([(1, 1, 2 ** 60 + 1, 0.5, 0)], "subsr_id long, rank int, program_id long, pred_rating double, cand_pos int")
+    found = {r["subsr_id"]: json.loads(r["document"]) for r in
+             recommendation_documents(recs, spark.createDataFrame([(1,), (2,)], "subsr_id long")).collect()}
+    assert found[1]["data"] == [[2 ** 60 + 1, 0.5]] and found[1]["index"] == [0]
+    assert found[2] == {"columns": ["program_id", "pred_rating"], "index": [], "data": []}
+
+
 def test_approximations(spark):
     base = data_dir("odd")
     est = jobs.approx_item_audience(spark, base).join(jobs.item_audience(spark, base), "program_id")
@@ -150,6 +178,7 @@ def test_approximations(spark):
     assert close >= 0.95
     caps = jobs.approx_quantile_caps(spark, base).first()
     pairs = features.pair_activity(TableSource(spark, base).watch_log(), TableSource(spark, base).click_log(), 40)
-    for col, cap in (("click_cnt", caps["click_cap"]), ("watch_cnt", caps["watch_cap"])):
+    # Click counts are so small that no cap comes nearer than this.
+    for col, cap, off in (("click_cnt", caps["click_cap"], 0.05), ("watch_cnt", caps["watch_cap"], 0.01)):
         share = pairs.where(F.col(col).isNotNull()).select(F.avg((F.col(col) <= cap).cast("double"))).first()[0]
-        assert abs(share - 0.95) <= 0.05
+        assert abs(share - 0.95) <= off

@@ -65,23 +65,13 @@ def score_matrix(ratings: DataFrame, rule: str = "positive", value: str = "seen"
     ``value='seen'`` puts 1 where the pair counts as seen under ``rule``
     ('positive': watched and rated; 'rated': any non-null rating) and null
     elsewhere; ``value='rating'`` puts the rating. The program list is the
-    distinct active programs, a catalog-sized set; pivoting a user table
-    with an unbounded number of columns is not offered.
+    distinct active programs, a catalog-sized set, and every one gets a column.
     """
     if value == "seen":
         cell = seen_flag(rule)
     else:
         cell = F.col("rating")
-    # At most spark.sql.pivotMaxValues columns (Spark's own pivot limit);
-    # one more is fetched only to detect a larger program list.
-    limit = int(ratings.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
-    distinct = ratings.select("program_id").distinct().orderBy("program_id").limit(limit + 1)
-    items = [r[0] for r in distinct.collect()]
-    if len(items) > limit:
-        raise ValueError(
-            f"more than {limit} active programs; a wide table needs one column each "
-            "(raise spark.sql.pivotMaxValues or use the long ratings table)"
-        )
+    items = [r[0] for r in ratings.select("program_id").distinct().orderBy("program_id").collect()]
     return (
         ratings.select("subsr_id", "program_id", cell.alias("cell"))
         .groupBy("subsr_id")

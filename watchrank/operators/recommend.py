@@ -239,20 +239,25 @@ def wide_recommendations(recs: DataFrame, n: int = 10) -> DataFrame:
     return wide.select("subsr_id", *[F.col(str(r)).cast("long").alias(f"vod_{r - 1}") for r in range(1, n + 1)])
 
 
-def recommendation_documents(recs: DataFrame) -> DataFrame:
+def recommendation_documents(recs: DataFrame, subscribers: DataFrame | None = None) -> DataFrame:
     """One JSON document per subscriber: ``{"columns": ["program_id",
     "pred_rating"], "index": [...], "data": [[program_id, pred_rating], ...]}``
     in rank order; ``index`` is each program's position among the
-    subscriber's candidates sorted by program_id."""
+    subscriber's candidates sorted by program_id. With ``subscribers``, those
+    without any recommendation get a document with empty lists."""
     lists = recs.groupBy("subsr_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "program_id", "pred_rating", "cand_pos"))).alias("l")
     )
-    doc = F.struct(
-        F.array(F.lit("program_id"), F.lit("pred_rating")).alias("columns"),
-        F.transform("l", lambda x: x["cand_pos"]).alias("index"),
-        F.transform("l", lambda x: F.array(x["program_id"].cast("double"), x["pred_rating"])).alias("data"),
-    )
-    return lists.select("subsr_id", F.to_json(doc).alias("document"))
+    if subscribers is not None:
+        lists = subscribers.select("subsr_id").distinct().join(lists, "subsr_id", "left")
+    # Written out piece by piece: ids stay whole numbers beside the scores.
+    def listed(item) -> F.Column:
+        return F.coalesce(F.array_join(F.transform("l", item), ","), F.lit(""))
+
+    index = listed(lambda x: x["cand_pos"].cast("string"))
+    data = listed(lambda x: F.concat(F.lit("["), x["program_id"].cast("string"), F.lit(","), x["pred_rating"].cast("string"), F.lit("]")))
+    document = F.concat(F.lit('{"columns":["program_id","pred_rating"],"index":['), index, F.lit('],"data":['), data, F.lit("]}"))
+    return lists.select("subsr_id", document.alias("document"))
 
 
 # --- SQL statements of the same results, for checking the DataFrame plans ---

@@ -49,7 +49,11 @@ def scan_click_weeks_upto(spark: SparkSession, base: str, week: int = 40) -> Dat
 
 
 def scan_week(spark: SparkSession, base: str, week: int = 40) -> DataFrame:
-    return scans.scan_week(TableSource(spark, base).watch_log(), week)
+    """The log's span gives the years, so that the week becomes time ranges that the scan prunes by."""
+    log = TableSource(spark, base).watch_log()
+    span = log.agg(F.min("log_dt").alias("first"), F.max("log_dt").alias("last")).first()
+    years = [] if span["first"] is None else range(span["first"].year, span["last"].year + 1)
+    return scans.scan_week(log, week, years)
 
 
 # --- features --------------------------------------------------------------
@@ -308,8 +312,9 @@ def export_catalog_csv(spark: SparkSession, base: str, path: str | None = None)
     from watchrank.sources import sinks
 
     target = path or RunContext(spark, base).out_dir("catalog-csv")
-    sinks.export_csv(validate.valid_catalog(TableSource(spark, base).programs()), target)
-    return sinks.read_lines(spark, target)
+    programs = validate.valid_catalog(TableSource(spark, base).programs())
+    sinks.export_csv(programs, target)
+    return sinks.read_csv_rows(spark, target, programs.schema)
 
 
 def export_recommendations_json(spark: SparkSession, base: str, week: int = 40, n: int = 10,
@@ -318,12 +323,12 @@ def export_recommendations_json(spark: SparkSession, base: str, week: int = 40,
     written as JSON lines to a folder of its own and read back."""
     from watchrank.sources import sinks
 
-    ctx = RunContext(spark, base, week)
+    ctx = RunContext(spark, base, week).materialize()
     r = ctx.ratings()
     recs = recommend.recommend_top_n(_fixture_for(ctx), r.select("subsr_id"), ctx.items(),
                                      split.seen_items(r, "positive"), n)
     target = path or ctx.out_dir("recommendation-documents")
-    sinks.write_documents(recommend.recommendation_documents(recs), target)
+    sinks.write_documents(recommend.recommendation_documents(recs, r), target)
     return spark.read.schema("subsr_id long, document string").json(target)
 
 

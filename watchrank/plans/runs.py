@@ -45,14 +45,18 @@ def evaluate_run(ctx: RunContext, fit, population: DataFrame, n: int = 10) -> tu
 
 
 def daily_warp_run(
-    spark: SparkSession, base: str, week: int = 40, run_id: str = "daily",
-    model_path: str | None = None, history_path: str | None = None,
+    spark: SparkSession, base: str, week: int | None = None, run_id: str = "daily",
+    model_path: str | None = None, history_path: str | None = None, first_week: int = 40,
 ) -> DataFrame:
     """Daily run at cutoff ``week``: WARP model, six metrics, published
-    model and metric history. The history is written last, so the next
-    cutoff (the week after the last recorded one) advances only when the
-    whole run succeeded."""
-    ctx = RunContext(spark, base, week, "positive")
+    model and metric history. Without ``week`` the cutoff is the week after
+    the last one that the history at ``history_path`` has for this run, or
+    ``first_week``. The history is written last, so the cutoff advances only
+    when the whole run succeeded."""
+    if week is None:
+        history = None if history_path is None else sinks.read_history(spark, history_path)
+        week = first_week if history is None else sinks.next_cutoff_week(history, [run_id], first_week).first()["next_week"]
+    ctx = RunContext(spark, base, week, "positive").materialize()
     subscribers = ctx.source.subscribers()
     ctx.source.programs()
     population = users.eligible_active_users(subscribers, ctx.ratings())
@@ -68,7 +72,7 @@ def weekly_logistic_run(
 ) -> DataFrame:
     """Weekly run over all history: logistic model on rated pairs, six
     metrics, enriched catalog and an overwritten metrics snapshot."""
-    ctx = RunContext(spark, base, None, "rated")
+    ctx = RunContext(spark, base, None, "rated").materialize()
     s = ctx.source
     subscribers = s.subscribers()
     totals = catalog.item_click_totals(ctx.watch_log(), ctx.click_log())
@@ -88,7 +92,7 @@ def weekly_explicit_run(
     """Weekly explicit run: biased factorization on watch ratios, mean
     precision and recall at 10 (logged), and one subscriber's list, which
     is also written as a JSON document."""
-    ctx = RunContext(spark, base, None, "rated")
+    ctx = RunContext(spark, base, None, "rated").materialize()
     ensure_checkpoint_dir(spark)
     model = fit_biased_mf(ctx.masked())
     seen = split.seen_items(ctx.masked(), "rated")
@@ -101,7 +105,7 @@ def weekly_explicit_run(
     else:
         who = spark.createDataFrame([(int(subscriber),)], "subsr_id long")
     mine = recommend.recommend_top_n(model, who, ctx.items(), seen, n).checkpoint()
-    sinks.write_documents(recommend.recommendation_documents(mine), document_path or ctx.out_dir("explicit-list"))
+    sinks.write_documents(recommend.recommendation_documents(mine, who), document_path or ctx.out_dir("explicit-list"))
     return mine.select("program_id", "pred_rating", "rank")
 
 
@@ -123,7 +127,7 @@ def daily_feature_build(
 
 def fit_warp_job(spark: SparkSession, base: str, week: int = 40, model_path: str | None = None) -> DataFrame:
     """Fit the WARP model on the training pairs of cutoff ``week`` and publish it."""
-    ctx = RunContext(spark, base, week, "positive")
+    ctx = RunContext(spark, base, week, "positive").materialize()
     model = fit_warp_mf(split.interactions(ctx.masked(), "positive"))
     save_model(model, model_path or ctx.out_dir("warp-model"))
     return model.table()
@@ -131,7 +135,7 @@ def fit_warp_job(spark: SparkSession, base: str, week: int = 40, model_path: str
 
 def fit_logistic_job(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Fit the logistic model on the training pairs of all history and publish it."""
-    ctx = RunContext(spark, base, None, "rated")
+    ctx = RunContext(spark, base, None, "rated").materialize()
     model = fit_logistic_mf(split.interactions(ctx.masked(), "rated"))
     save_model(model, model_path or ctx.out_dir("logistic-model"))
     return model.table()
@@ -139,7 +143,7 @@ def fit_logistic_job(spark: SparkSession, base: str, model_path: str | None = No
 
 def fit_biased_job(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Fit the explicit model on training watch ratios of all history and publish it."""
-    ctx = RunContext(spark, base, None, "rated")
+    ctx = RunContext(spark, base, None, "rated").materialize()
     model = fit_biased_mf(ctx.masked())
     save_model(model, model_path or ctx.out_dir("biased-model"))
     return model.table(include_global=True)

@@ -1,12 +1,13 @@
 """Keep the ratings table current by merging batches of newly arrived rows.
 
-Rows are taken in arrival order (``load_dt``) in fixed windows. Each batch
-is reduced to one row per pair (best watched share, if any) and merged
+Rows are taken in arrival order (``load_dt``), a window of days at a time. Each
+batch is reduced to one row per pair (best watched share, if any) and merged
 into the table by pair: new pairs are inserted and existing pairs keep the
-larger rating. Taking the maximum is idempotent, so merging a batch twice
-changes nothing. Every merge writes a new version of the table next to a
-progress record naming the last merged arrival time; a rerun starts after
-the newest recorded batch and never deletes an older version.
+larger rating. Taking the maximum is idempotent, so merging a row twice changes
+nothing. The table lies in parts by a hash of the pair, and a merge writes new
+versions of those parts only that the batch touches. A progress record names the
+last arrival time merged; a rerun starts with that time, so rows that came in
+later, even at the same moment, are merged as well.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from watchrank.operators.features import ratings_of
 from watchrank.sources.validate import is_valid, keyed
 
 PAIR = ["subsr_id", "program_id"]
-PROGRESS_SCHEMA = "batch long, upto timestamp_ntz, path string"
+PARTS = 64
+PROGRESS_SCHEMA = "batch long, upto timestamp_ntz, path string, parts array<int>"
 
 
 def batch_ratings(watch_rows: DataFrame, click_rows: DataFrame) -> DataFrame:
@@ -52,45 +54,57 @@ def read_progress(spark: SparkSession, table_path: str) -> DataFrame | None:
         raise
 
 
+def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The ratings table as last merged: the newest version of each part."""
+    progress = read_progress(spark, table_path)
+    if progress is None:
+        return None
+    newest = progress.select(F.explode("parts").alias("part"), "batch", "path").groupBy("part").agg(
+        F.max_by("path", "batch").alias("path")).collect()
+    if not newest:
+        return None
+    return spark.read.parquet(*[f"{r['path']}/part={r['part']}" for r in newest])
+
+
 def upsert_ratings(
     watch_log: DataFrame,
     click_log: DataFrame,
     table_path: str,
     window_days: int = 28,
-) -> DataFrame:
-    """Merge all rows that arrived after the last merged batch, window by window.
+) -> DataFrame | None:
+    """Merge all rows that arrived since the last merged arrival time, window by window.
 
-    Returns the ratings table as it stands after the last merge.
+    Returns the ratings table as it stands after the last merge; None if there never was a row.
     """
     spark = watch_log.sparkSession
-    span = watch_log.select("load_dt").unionByName(click_log.select("load_dt")).agg(
-        F.min("load_dt").alias("lo"), F.max("load_dt").alias("hi")
-    ).first()
+    arrivals = watch_log.select("load_dt").unionByName(click_log.select("load_dt"))
     progress = read_progress(spark, table_path)
     last = None if progress is None else progress.orderBy(F.desc("batch")).first()
-    current_path = None if last is None else last["path"]
-    if span["lo"] is None:
-        return None if current_path is None else spark.read.parquet(current_path)
-    origin = dt.datetime.combine(span["lo"].date(), dt.time())
-    step = dt.timedelta(days=window_days)
     batch = 0 if last is None else last["batch"] + 1
-    start = origin + batch * step
-    while start <= span["hi"]:
-        end = start + step
-        in_window = (F.col("load_dt") >= F.lit(start).cast("timestamp_ntz")) & (
-            F.col("load_dt") < F.lit(end).cast("timestamp_ntz")
-        )
-        current = None if current_path is None else spark.read.parquet(current_path)
-        delta = batch_ratings(watch_log.where(in_window), click_log.where(in_window))
+    start = None if last is None else last["upto"]
+    part = F.pmod(F.xxhash64(*PAIR), F.lit(PARTS)).cast("int")
+    while True:
+        waiting = arrivals if start is None else arrivals.where(F.col("load_dt") >= F.lit(start).cast("timestamp_ntz"))
+        first = waiting.agg(F.min("load_dt")).first()[0]
+        if first is None:
+            break
+        in_window = (F.col("load_dt") >= F.lit(first).cast("timestamp_ntz")) & (
+            F.col("load_dt") < F.lit(first + dt.timedelta(days=window_days)).cast("timestamp_ntz"))
+        upto = arrivals.where(in_window).agg(F.max("load_dt")).first()[0]
+        delta = batch_ratings(watch_log.where(in_window), click_log.where(in_window)).withColumn("part", part)
+        touched = sorted(r["part"] for r in delta.select("part").distinct().collect())
         path = f"{table_path}/batch={batch}-{uuid.uuid4().hex[:8]}"
-        merge_ratings(current, delta).write.mode("error").parquet(path)
-        spark.createDataFrame([(batch, end, path)], PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(
-            table_path + "/_progress"
-        )
-        current_path = path
+        if touched:
+            current = read_current(spark, table_path)
+            if current is not None:
+                current = current.where(part.isin(touched))
+            merge_ratings(current, delta.drop("part")).withColumn("part", part).repartition("part").write.mode("error").partitionBy(
+                "part").parquet(path)
+        spark.createDataFrame([(batch, upto, path, touched)], PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(
+            table_path + "/_progress")
         batch += 1
-        start = end
-    return spark.read.parquet(current_path)
+        start = first + dt.timedelta(days=window_days)
+    return read_current(spark, table_path)
 
 
 _VALID = "SELECT * FROM {t} WHERE e_bool = 0 AND subsr_id IS NOT NULL AND program_id IS NOT NULL"
