@@ -115,23 +115,59 @@ def _exact_pairs(free: np.ndarray, room: int, most: int) -> list[Filling]:
     return [(int(a), int(room - a)) for a in longer[fits][:most]]
 
 
+def best_fit(histogram: dict[int, int], capacity: int) -> list[tuple[Filling, int]]:
+    """Best-fit decreasing: each piece goes where it leaves the least room. Equal sequences are filled together."""
+    rooms: dict[int, list[tuple[Filling, int]]] = {}
+    for length in sorted(histogram, reverse=True):
+        count = histogram[length]
+        while count:
+            room = min((r for r in rooms if r >= length), default=capacity)
+            filling, times = rooms[room].pop() if room in rooms else ((), count)
+            each = min(room // length, count)
+            used = min(times, count // each)
+            if room in rooms:
+                if times > used:
+                    rooms[room].append((filling, times - used))
+                if not rooms[room]:
+                    del rooms[room]
+            rooms.setdefault(room - each * length, []).append((filling + (length,) * each, used))
+            count -= each * used
+    return [group for groups in rooms.values() for group in groups]
+
+
+def fewest_sequences(histogram: dict[int, int], capacity: int) -> int:
+    """A bound that no packing beats: for each size, pieces that leave less room than
+    it stand without any piece of that size or more, and volume bounds the rest."""
+    count, sizes = np.zeros(capacity + 1, np.int64), np.arange(capacity + 1)
+    for length, pieces in histogram.items():
+        count[length] = pieces
+    number, volume = np.cumsum(count), np.cumsum(count * sizes)
+    half = capacity // 2
+    least = np.arange(half + 1)
+    large = number[capacity] - number[half]
+    beside = (number[capacity - least] - number[half]) * capacity - (volume[capacity - least] - volume[half])
+    small = volume[half] - volume[np.maximum(least - 1, 0)]
+    return int((large + np.maximum(0, -(-(small - np.maximum(0, beside)) // capacity))).max())
+
+
 def plan_sequences(histogram: dict[int, int], capacity: int, ways: int = 4,
-                   steps: int = 40_000) -> list[tuple[Filling, int]]:
+                   steps: int = 10_000) -> list[tuple[Filling, int]]:
     """How to fill sequences: (lengths in one sequence, number of such sequences).
 
     Bin completion: the longest piece left opens a sequence, and the search
-    branches over the undominated fillings of the room beside it, the best fit
-    first. A filling is used for as many sequences as its lengths last. The first
-    dive is the best-fit solution; later ones must beat the incumbent, and a
-    branch ends when its sequences and the bare volume of what is left reach it.
-    The search stops at the volume bound, which can't be beaten, or after `steps`.
+    branches over the undominated fillings of the room beside it, the least
+    waste first. A filling is used for as many sequences as its lengths last.
+    The best-fit solution is the first incumbent. A branch ends when its
+    sequences and the bare volume of what is left, that is its waste so far, reach the
+    incumbent. The search stops at the bound that can't be beaten, or after `steps`.
     """
+    incumbent = best_fit(histogram, capacity)
+    best, bound = sum(times for _, times in incumbent), fewest_sequences(histogram, capacity)
     free = np.zeros(capacity + 1, np.int64)
     for length, count in histogram.items():
         free[length] = count
-    left = int((free * np.arange(capacity + 1)).sum())
-    bound, used, best, incumbent = -(-left // capacity), 0, None, []
-    trail: list[list] = []  # fillings to try, the next one's place, what was taken, how often
+    left, used = int((free * np.arange(capacity + 1)).sum()), 0
+    trail: list[list] = []  # fillings to try, the next one's place, how often the last was taken
 
     def take(sign: int, filling: Filling, times: int) -> None:
         nonlocal left, used
@@ -140,12 +176,12 @@ def plan_sequences(histogram: dict[int, int], capacity: int, ways: int = 4,
         left -= sign * times * sum(filling)
         used += sign * times
 
-    for _ in range(steps + 2 * len(free)):
-        if left == 0 and (best is None or used < best):
-            best, incumbent = used, [(f[f_at - 1], times) for f, f_at, times in trail]
-            if best == bound:
-                break
-        if left and (best is None or used - (-left // capacity) < best):
+    for _ in range(steps):
+        if left == 0 and used < best:
+            best, incumbent = used, [(options[at - 1], times) for options, at, times in trail]
+        if best <= bound:
+            break
+        if left and used - (-left // capacity) < best:
             longest = int(np.flatnonzero(free)[-1])
             free[longest] -= 1
             options = [(longest, *rest) for rest in fillings(free, capacity - longest, ways)]
@@ -164,8 +200,6 @@ def plan_sequences(histogram: dict[int, int], capacity: int, ways: int = 4,
         times = int(min(free[length] // count for length, count in Counter(options[at]).items()))
         take(1, options[at], times)
         trail[-1][1:] = [at + 1, times]
-    if best is None:
-        raise ValueError("steps must allow the first dive to end: give a step to each length at least")
     return incumbent
 
 
