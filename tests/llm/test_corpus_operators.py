@@ -191,6 +191,19 @@ def test_shared_passages(docs, empty, rows):
     assert passages.shared_passages(empty).count() == 0
 
 
+def test_passages_begin_and_end_with_whole_words(spark):
+    pick = random.Random(8)
+    text = lambda n: " ".join("".join(pick.choices("éèü", k=3)) for _ in range(n))  # cut anywhere, fragments look alike
+    shared = text(400)
+    made = [(i, text(200 + i) + " " + shared + " " + text(150)) for i in range(40)]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    found = passages.shared_passages(docs).collect()
+    assert {r["doc_id"] for r in found} == set(range(1, 40))
+    words = {w for _, t in made for w in t.split()}
+    for r in found:
+        assert set(made[r["doc_id"]][1].encode()[r["start"]:r["end"]].decode().split()) <= words
+
+
 def test_chains_of_matches_out_of_order():
     at, other = np.array([0, 10, 20, 30, 40]), np.array([100, 110, 5, 120, 130])
     assert passages.chain(at, other)[0].tolist() == [0, 1, 3, 4]

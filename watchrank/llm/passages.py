@@ -197,15 +197,20 @@ def agreeing_runs(a: list[bytes], b: list[bytes], i: int, j: int) -> list[tuple[
             return runs
 
 
-def align(a: bytes, b: bytes, at: int, other_at: int, least_words: int, similarity: float) -> list[tuple[int, int, int, int, float]]:
+def align(a: bytes, b: bytes, at: int, other_at: int, least_words: int, similarity: float,
+          cut: tuple[bool, bool] = (False, False)) -> list[tuple[int, int, int, int, float]]:
     """Passages that two texts share around a common seed: (start and end in a, start in b, words, similarity).
 
-    Similarity is the share of five-word windows that agree. Runs are joined as
+    `cut` says whether `a` starts and ends inside a longer text: then its first and last word may
+    be fragments, even of a character, and belong to no passage. Similarity is the share of five-word windows that agree. Runs are joined as
     long as the whole stays similar enough.
     """
     left, right = a[:at].split(), b[:other_at].split()
     words, others = left + a[at:].split(), right + b[other_at:].split()
     lower, other_lower = [w.lower() for w in words], [w.lower() for w in others]
+    for place, is_cut in zip((0, -1), cut):
+        if is_cut:
+            lower[place] = b""  # equals no word
     back = agreeing_runs(lower[:len(left)][::-1], other_lower[:len(right)][::-1], 0, 0)
     runs = [(len(left) - i - n, len(right) - j - n, n) for i, j, n in back[::-1]] + agreeing_runs(lower, other_lower, len(left), len(right))
     passages: list[list] = []  # first run, last run, agreeing windows
@@ -254,21 +259,22 @@ def shared_passages(docs: DataFrame, least_words: int = 50, similarity: float =
     begin = F.greatest(F.col("at") - MARGIN, F.lit(0))
     cut = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text")).join(wanted, "id").select(
         "chain", "side", "id", begin.alias("begin"), (F.col("at") - begin).alias("inside"),
+        (F.octet_length("text") > F.col("until") + MARGIN).alias("goes_on"),
         F.substring(F.col("text"), begin + 1, F.col("until") - begin + MARGIN).alias("bytes"))
-    side = F.struct("id", "begin", "inside", "bytes")
+    side = F.struct("id", "begin", "inside", "goes_on", "bytes")
     pairs = cut.groupBy("chain").agg(F.max(F.when(F.col("side") == 0, side)).alias("a"), F.max(F.when(F.col("side") == 1, side)).alias("b"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, begin, at, a, other, other_at, b in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, begin, at, goes_on, a, other, other_at, b in zip(*(c.to_pylist() for c in batch.columns)):
                 rows += [(doc, begin + s, begin + e, n, alike, other) for s, e, _, n, alike in
-                         align(a, b, at, other_at, least_words, similarity)]
+                         align(a, b, at, other_at, least_words, similarity, (begin > 0, goes_on))]
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 6, kinds)],
                                              names=["doc_id", "start", "end", "n_words", "similarity", "source_doc_id"])
 
-    return pairs.select("a.id", "a.begin", "a.inside", "a.bytes", F.col("b.id").alias("other"), F.col("b.inside").alias("other_at"),
+    return pairs.select("a.id", "a.begin", "a.inside", "a.goes_on", "a.bytes", F.col("b.id").alias("other"), F.col("b.inside").alias("other_at"),
                         F.col("b.bytes").alias("other_bytes")).mapInArrow(
         work, "doc_id long, start long, end long, n_words long, similarity double, source_doc_id long")
 
