@@ -118,9 +118,11 @@ def fixture_score_expr() -> Column:
 
 # --- persistence -----------------------------------------------------------
 
-def save_model(model: FactorModel, path: str) -> str:
+def save_model(model: FactorModel, path: str, lists: DataFrame | None = None, week: int | None = None) -> str:
     """Publish ``model`` under ``path`` as a new version and return its folder.
 
+    ``lists``, the recommendations that it made for ``week``, are published with it.
+
     Each publication writes a fresh version folder: factor tables
     partitioned by side first, the parameters as JSON last. Readers take
     the newest version that has parameters, so they see the previous model
@@ -132,7 +134,10 @@ def save_model(model: FactorModel, path: str) -> str:
     model.table(include_global=model.clip is not None).write.mode("error").partitionBy("side").parquet(
         version + "/factors"
     )
-    spark.createDataFrame([(json.dumps(model.describe()),)], "params string").coalesce(1).write.mode(
+    if lists is not None:
+        lists.write.mode("error").parquet(version + "/lists")
+    about = model.describe() | ({} if week is None else {"week": week, "has_lists": lists is not None})
+    spark.createDataFrame([(json.dumps(about),)], "params string").coalesce(1).write.mode(
         "error"
     ).text(version + "/params")
     return version
@@ -147,6 +152,16 @@ def current_version(spark: SparkSession, path: str) -> str:
     return newest.rsplit("/params/", 1)[0]
 
 
+def read_lists(spark: SparkSession, path: str, week: int) -> DataFrame:
+    """The lists for ``week`` as last published under ``path``; other weeks' lists stand beside them."""
+    about = F.from_json("value", "week int, has_lists boolean")
+    found = spark.read.text(path.rstrip("/") + "/v-*/params").select(F.input_file_name().alias("f"), about.alias("about"))
+    newest = found.where((F.col("about.week") == week) & F.col("about.has_lists")).agg(F.max("f")).first()[0]
+    if newest is None:
+        raise FileNotFoundError(f"no lists for week {week} under {path}")
+    return spark.read.parquet(newest.rsplit("/params/", 1)[0] + "/lists")
+
+
 def read_model_table(spark: SparkSession, path: str) -> DataFrame:
     """The current published model as one table ``side, id, bias, factors``."""
     version = current_version(spark, path)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchrank.config import ensure_checkpoint_dir
+from watchrank.functions.measures import watch_ratio
 from watchrank.operators.matrix import seen_flag
 
 PAIR = ["subsr_id", "program_id"]
@@ -150,6 +151,22 @@ def seen_items(view: DataFrame, rule: str = "positive") -> DataFrame:
     return view.where(seen_flag(rule).isNotNull()).select(*PAIR)
 
 
+def holdout_split_by_time(watch_log: DataFrame, week: int | None = 40) -> DataFrame:
+    """The latest quarter of each subscriber's watched programs, rounded up, held out.
+
+    A pair's time is that of its last valid viewing up to the cutoff. Equal times
+    are ordered by program_id. A subscriber has at most as many pairs as there
+    are programs, so ordering them is small work for one task.
+    """
+    from watchrank.operators.features import valid_activity
+
+    pairs = valid_activity(watch_log, week).groupBy(*PAIR).agg(
+        F.max(watch_ratio()).alias("rating"), F.max("log_dt").alias("last_watch_dt")).where("rating > 0")
+    own = Window.partitionBy("subsr_id")
+    latest = F.row_number().over(own.orderBy(F.desc("last_watch_dt"), F.desc("program_id")))
+    return pairs.select(*PAIR, "rating", "last_watch_dt", (latest <= F.ceil(F.count("*").over(own) / 4)).alias("is_test"))
+
+
 _HOLDOUT_CTE = (
     "WITH r AS ({ratings}), e AS (SELECT subsr_id, program_id, rating, "
     "md5(concat_ws(':', '{seed}', subsr_id, program_id)) AS digest FROM r WHERE {eligible}), "
@@ -186,3 +203,13 @@ INTERACTIONS_SQL = (
 SEEN_ITEMS_SQL = (
     SPLIT_CTES + MASKED_CTE + "SELECT subsr_id, program_id FROM m WHERE watched = 1 AND rating IS NOT NULL"
 )
+
+HOLDOUT_SPLIT_BY_TIME_SQL = """
+WITH p AS (SELECT subsr_id, program_id, max(CASE WHEN disp_rtm_sec <> 0 THEN use_tms::DOUBLE / disp_rtm_sec END) AS rating,
+                  max(log_dt) AS last_watch_dt FROM watch_log
+           WHERE e_bool = 0 AND subsr_id IS NOT NULL AND program_id IS NOT NULL
+             AND CAST(strftime(log_dt, '%U') AS INTEGER) <= {week} GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY subsr_id ORDER BY last_watch_dt, program_id)
+          > count(*) OVER (PARTITION BY subsr_id) - ceil(count(*) OVER (PARTITION BY subsr_id) / 4) AS is_test
+FROM p WHERE rating > 0
+"""

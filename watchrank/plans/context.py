@@ -22,11 +22,13 @@ class RunContext:
     rule: str = "positive"
     seed: int = 0
     fraction: float = 0.25
+    tables: TableSource | None = None
     _cache: dict = field(default_factory=dict)
 
     @property
     def source(self) -> TableSource:
-        return TableSource(self.spark, self.base)
+        """The run's tables: those given, or else Parquet tables under ``base``."""
+        return self.tables or TableSource(self.spark, self.base)
 
     def _memo(self, key, build):
         if key not in self._cache:

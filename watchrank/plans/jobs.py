@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from watchrank.models.factors import fixture_model, fixture_score_expr
 from watchrank.operators import catalog as cat
 from watchrank.operators import features as feat
-from watchrank.operators import matrix, metrics, recommend, split, users
+from watchrank.operators import matrix, metrics, recommend, split, users, viewing
 from watchrank.plans.context import RunContext
 from watchrank.sources import scans, validate
 from watchrank.sources.tables import TableSource
@@ -155,6 +155,15 @@ def score_matrix(spark: SparkSession, base: str, week: int = 40, rule: str = "po
     return matrix.score_matrix(RunContext(spark, base, week).ratings(), rule)
 
 
+def similar_programs(spark: SparkSession, base: str) -> DataFrame:
+    return viewing.similar_programs(TableSource(spark, base).watch_log())
+
+
+def click_conversion(spark: SparkSession, base: str, minutes: int = 60) -> DataFrame:
+    s = TableSource(spark, base)
+    return viewing.click_conversion(s.watch_log(), s.click_log(), minutes)
+
+
 # --- split -----------------------------------------------------------------
 
 def holdout_split(spark: SparkSession, base: str, week: int = 40, rule: str = "positive", seed: int = 0,
@@ -163,6 +172,10 @@ def holdout_split(spark: SparkSession, base: str, week: int = 40, rule: str = "p
     return split.holdout_split(ctx.ratings(), ctx.holdout())
 
 
+def holdout_split_by_time(spark: SparkSession, base: str, week: int = 40) -> DataFrame:
+    return split.holdout_split_by_time(TableSource(spark, base).watch_log(), week)
+
+
 def mask_holdout(spark: SparkSession, base: str, week: int = 40, rule: str = "positive") -> DataFrame:
     return RunContext(spark, base, week, rule).masked()
 

@@ -11,17 +11,20 @@ metric, so the scoring pass runs once per list set.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchrank.config import ensure_checkpoint_dir
 from watchrank.models.biased import fit_biased_mf
-from watchrank.models.factors import FactorModel, save_model
+from watchrank.models.factors import FactorModel, read_lists, save_model
 from watchrank.models.sgd import fit_logistic_mf, fit_warp_mf
 from watchrank.operators import catalog, metrics, recommend, split, users
 from watchrank.plans.context import RunContext
 from watchrank.sources import sinks, validate
+from watchrank.sources.tables import TableSource
 
 log = logging.getLogger(__name__)
 
@@ -47,26 +50,78 @@ def evaluate_run(ctx: RunContext, fit, population: DataFrame, n: int = 10) -> tu
 def daily_warp_run(
     spark: SparkSession, base: str, week: int | None = None, run_id: str = "daily",
     model_path: str | None = None, history_path: str | None = None, first_week: int = 40,
+    fit: Callable[[DataFrame], FactorModel] = fit_warp_mf, tables: TableSource | None = None,
 ) -> DataFrame:
     """Daily run at cutoff ``week``: WARP model, six metrics, published
-    model and metric history. Without ``week`` the cutoff is the week after
+    model with the population's lists, and metric history. Without ``week`` the cutoff is the week after
     the last one that the history at ``history_path`` has for this run, or
     ``first_week``. The history is written last, so the cutoff advances only
     when the whole run succeeded."""
     if week is None:
-        history = None if history_path is None else sinks.read_history(spark, history_path)
-        week = first_week if history is None else sinks.next_cutoff_week(history, [run_id], first_week).first()["next_week"]
-    ctx = RunContext(spark, base, week, "positive").materialize()
+        week = first_week if history_path is None else next_week(spark, history_path, run_id, first_week)
+    ctx = RunContext(spark, base, week, "positive", tables=tables).materialize()
     subscribers = ctx.source.subscribers()
     ctx.source.programs()
     population = users.eligible_active_users(subscribers, ctx.ratings())
-    summary, model, _ = evaluate_run(ctx, fit_warp_mf, population)
+    summary, model, lists = evaluate_run(ctx, fit, population)
     summary = summary.checkpoint()
-    save_model(model, model_path or ctx.out_dir("warp-model"))
+    save_model(model, model_path or ctx.out_dir("warp-model"),
+               lists.select("subsr_id", F.col("rank").cast("int").alias("rank"), "program_id", "pred_rating"), week)
     sinks.append_metric_history(summary, run_id, week, history_path or ctx.out_dir("metric-history"))
     return summary
 
 
+def next_week(spark: SparkSession, history_path: str, run_id: str = "daily", first_week: int = 40) -> int:
+    """The cutoff week with which a run goes on."""
+    return sinks.next_cutoff_week(sinks.read_history(spark, history_path), [run_id], first_week).first()["next_week"]
+
+
+def population_lists(spark: SparkSession, base: str, week: int = 40, model_path: str | None = None) -> DataFrame:
+    """Ten unseen programs for each eligible active subscriber, as the daily run publishes them with its model."""
+    path = model_path or RunContext(spark, base).out_dir("warp-model")
+    daily_warp_run(spark, base, week, model_path=path)
+    return read_lists(spark, path, week)
+
+
+def model_comparison(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """Which model to ship: all of them trained on earlier viewing and tested on later viewing.
+
+    Plain popularity (a program's number of training pairs) is the measure to beat.
+    """
+    ctx = RunContext(spark, base, 53).materialize()
+    pairs = split.holdout_split_by_time(ctx.watch_log(), 53).checkpoint()
+    train, test = pairs.where(~F.col("is_test")), pairs.where("is_test")
+    weighted = train.select("subsr_id", "program_id", F.lit(1).alias("interaction"), F.col("rating").alias("weight"))
+    popularity = train.groupBy("program_id").agg(F.count("*").alias("score"))
+    models = {"warp": fit_warp_mf(weighted), "logistic": fit_logistic_mf(weighted), "biased": fit_biased_mf(train), "popularity": None}
+    rows = []
+    for name, model in models.items():
+        lists = recommend.recommend_top_n(model, test.select("subsr_id").distinct(), ctx.items(), train.select("subsr_id", "program_id"),
+                                          n, item_scores=popularity).checkpoint()
+        diversity = metrics.list_diversity(lists, n)
+        per_user = metrics.user_metrics(lists, test, n)
+        summary = metrics.metric_summary(per_user, diversity, diversity).drop("all_Diversity")
+        test_users = per_user.agg(F.count("*")).scalar()
+        rows.append(summary.select(F.lit(name).alias("model"), test_users.alias("test_users"), *summary.columns))
+    return reduce(DataFrame.unionByName, rows)
+
+
+def import_dump(spark: SparkSession, source: TableSource, out_dir: str | None = None, week: int = 40) -> DataFrame:
+    """Load a source's tables with their declared types and build the daily features from it.
+
+    The four tables are written to ``out_dir``, the features beside them. Returns
+    the rows of both logs as written.
+    """
+    root = out_dir or RunContext(spark, "").out_dir("imported")
+    for name in ("watch_log", "click_log", "programs", "subscribers"):
+        source.table(name).write.mode("error").parquet(f"{root}/{name}.parquet")
+    daily_feature_build(spark, "", week, root + "/features", source)
+    written = TableSource(spark, root)
+    rows = written.watch_log().withColumn("log", F.lit("watch")).unionByName(
+        written.click_log().withColumn("log", F.lit("click")), allowMissingColumns=True)
+    return rows.select("log", *[c for c in rows.columns if c != "log"])
+
+
 def weekly_logistic_run(
     spark: SparkSession, base: str, snapshot_path: str | None = None, catalog_path: str | None = None,
 ) -> DataFrame:
@@ -110,12 +165,12 @@ def weekly_explicit_run(
 
 
 def daily_feature_build(
-    spark: SparkSession, base: str, week: int = 40, out_dir: str | None = None,
+    spark: SparkSession, base: str, week: int = 40, out_dir: str | None = None, tables: TableSource | None = None,
 ) -> DataFrame:
     """Preparation stage of the daily run: writes the ratings for the
     cutoff, the valid catalog with audience counts and the eligible
     subscribers, and returns the ratings as written."""
-    ctx = RunContext(spark, base, week)
+    ctx = RunContext(spark, base, week, tables=tables)
     root = out_dir or ctx.out_dir("features")
     ctx.ratings().write.mode("error").parquet(root + "/ratings")
     rated = spark.read.parquet(root + "/ratings")
