@@ -191,6 +191,21 @@ def test_shared_passages(docs, empty, rows):
     assert passages.shared_passages(empty).count() == 0
 
 
+def test_passages_whose_parts_stand_in_earlier_documents(spark):
+    own = random.Random(4)
+    text = lambda n: " ".join("".join(own.choices("abcdefgh", k=6)) for _ in range(n))
+    words = text(78).split()
+    part = lambda a, b: f"{text(60)} {' '.join(words[a:b])} {text(60)}"
+    exactly = text(50).split()
+    made = [(1, part(0, 49)), (2, part(29, 78)), (20, part(0, 78)), (30, part(0, 78)), (3, "la " * 500), (31, "la " * 400),
+            (4, " ".join(exactly[:45])), (5, " ".join(exactly[5:])), (21, f"{text(30)} {' '.join(exactly)} {text(30)}"), (32, " ".join(exactly))]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    found = {(r["doc_id"], r["source_doc_id"]): dict(made)[r["doc_id"]][r["start"]:r["end"]].split() for r in passages.shared_passages(docs).collect()}
+    assert found == {(30, 20): words, (31, 3): ["la"] * 400, (32, 21): exactly}
+    kept = {r["doc_id"]: r["text"].split() for r in passages.without_shared_passages(docs).collect()}
+    assert len(kept[20]) == 198 and len(kept[30]) == 120 and not {31, 32} & set(kept)
+
+
 def test_passages_begin_and_end_with_whole_words(spark):
     pick = random.Random(8)
     text = lambda n: " ".join("".join(pick.choices("éèü", k=3)) for _ in range(n))  # cut anywhere, fragments look alike

@@ -6,6 +6,10 @@ A seed is joined to the first document that has it, never to all of them. Seeds
 that follow one another in both documents are chained: a Fenwick tree finds the
 best predecessor of each, and gaps cost. A chain shows where to align the two
 texts word by word; what agrees well over enough words is a shared passage.
+
+The first document with a seed needn't have the passage around it. So where all
+seeds of a stretch are repeated, each run of as many words as a passage needs is
+a key as well, joined to the first document that has the whole run.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchrank.llm.common import written
@@ -30,11 +34,8 @@ _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint6
 _MIX = np.random.default_rng(11).integers(1, 2**63, 64 + WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def seeds_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Seeds of texts that stand in `data` one after another, up to `ends`.
-
-    Returns for each seed its hash, its text, its byte in the text, and its word's number.
-    """
+def words_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and hash of each word of texts that stand in `data` one after another, up to `ends`."""
     blank = _SPACE[data]
     opens = ~blank
     opens[1:] &= blank[:-1]
@@ -42,13 +43,23 @@ def seeds_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     firsts = firsts[firsts < len(data)]
     opens[firsts] = ~blank[firsts]
     starts = np.flatnonzero(opens)
-    if len(starts) < WORDS + WINDOW:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+    if not len(starts):
+        return starts, np.zeros(0, np.uint64)
     inside = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
-    values = (_LOWER[data[starts[0]:]] + np.uint64(1)) * _MIX[np.minimum(inside, 63)]
+    values = (_LOWER[data[starts[0]:]] + np.uint64(1)) * (_MIX[inside & 63] + (inside >> 6).astype(np.uint64) * _MIX[1])
     values[blank[starts[0]:]] = 0
     words = np.add.reduceat(values, starts - starts[0])
-    words ^= words >> np.uint64(29)
+    return starts, words ^ (words >> np.uint64(29))
+
+
+def seeds_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Seeds of texts that stand in `data` one after another, up to `ends`.
+
+    Returns for each seed its hash, its text, its byte in the text, and its word's number.
+    """
+    starts, words = words_of(data, ends)
+    if len(starts) < WORDS + WINDOW:
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
     count = len(words) - WORDS + 1
     hashes = sum(words[j:j + count] * _MIX[64 + j] for j in range(WORDS))
     hashes = (hashes ^ (hashes >> np.uint64(32))) * _MIX[0]
@@ -88,6 +99,59 @@ def seeds(docs: DataFrame, slice_bytes: int = 1_000_000) -> DataFrame:
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(work, f"seed long, doc_id {key}, at int, nth int")
 
 
+def runs_of(text: bytes, stretches: list[tuple[int, int]], size: int) -> tuple[np.ndarray, ...]:
+    """Each run of `size` words inside the stretches (first word, word after the last).
+
+    Returns its hash, its first byte, the byte after its last, and its first word's number.
+    """
+    data = np.frombuffer(text, np.uint8)
+    starts, words = words_of(data, np.array([len(data)]))
+    count = len(words) - size + 1
+    if count < 1:
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
+    inside = np.zeros(len(words) + 1, np.int64)
+    for first, end in stretches:
+        inside[max(first, 0):end] = 1
+    inside = np.concatenate(([0], np.cumsum(inside)))
+    nth = np.flatnonzero(inside[size:size + count] - inside[:count] == size)
+    # sums of words times powers of an odd number, which has an inverse modulo 2 ** 64
+    factor = int(_MIX[2])
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * np.cumprod(np.full(len(words), factor, np.uint64)))))
+    back = np.cumprod(np.full(count, pow(factor, -1, 1 << 64), np.uint64))
+    hashes = (total[nth + size] - total[nth]) * back[nth]
+    solid = ~_SPACE[data]
+    stops = np.flatnonzero(solid & np.append(~solid[1:], True)) + 1
+    return hashes.view(np.int64), starts[nth], stops[nth + size - 1], nth
+
+
+def whole_runs(docs: DataFrame, repeated: DataFrame, size: int) -> DataFrame:
+    """Runs of `size` words that stand in an earlier document as well, each with the first that has it.
+
+    `repeated` has doc_id and nth of the seeds that several documents have. Seeds are at most
+    `WINDOW` words apart, so a wider gap between repeated ones means that no shared run spans it.
+    """
+    in_order = Window.partitionBy("doc_id").orderBy("nth")
+    apart = (F.col("nth") - F.lag("nth").over(in_order) > WINDOW).cast("int")
+    stretches = repeated.select("doc_id", "nth", F.coalesce(apart, F.lit(0)).alias("apart")).withColumn(
+        "stretch", F.sum("apart").over(in_order)).groupBy("doc_id", "stretch").agg(
+        (F.min("nth") - WINDOW + 1).alias("first"), (F.max("nth") + WORDS + WINDOW - 1).alias("end")).where(
+        F.col("end") - F.col("first") >= size).groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("first", "end")).alias("stretches"))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, wanted in zip(*batch.columns):
+                found, at, until, nth = runs_of(text.as_py(), [(s["first"], s["end"]) for s in wanted.as_py()], size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found, pa.int64()), pa.array(np.full(len(found), doc.as_py(), np.int64)), pa.array(at.astype(np.int32)),
+                     pa.array(until.astype(np.int32)), pa.array(nth.astype(np.int32))], names=["run", "doc_id", "at", "until", "nth"])
+
+    runs = written(docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text")).join(stretches, "id").select(
+        "id", "text", "stretches").mapInArrow(work, "run long, doc_id long, at int, until int, nth int"), "runs")
+    firsts = written(runs.groupBy("run").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where(
+        "first.doc_id < last").select("run", F.col("first.doc_id").alias("other"), F.col("first.at").alias("other_at")), "first-runs")
+    return runs.join(firsts, "run").where("doc_id > other").select("doc_id", "other", "at", "until", "nth", "other_at")
+
+
 def chain(at: np.ndarray, other: np.ndarray, reward: float = 40.0, cost: float = 0.05, widest: int = 400) -> list[np.ndarray]:
     """Chains of matches that ascend in both texts; `at` is ascending.
 
@@ -140,6 +204,8 @@ def chains(matches: DataFrame, least_words: int) -> DataFrame:
 
     def of_pair(rows: dict[str, np.ndarray], a: int, b: int) -> Iterator[tuple]:
         at, other, nth = rows["at"][a:b], rows["other_at"][a:b], rows["nth"][a:b]
+        new = np.append(True, (np.diff(at) != 0) | (np.diff(other) != 0))
+        at, other, nth = at[new], other[new], nth[new]
         if nth[-1] - nth[0] + slack < least_words:
             return
         for found in chain(at, other):
@@ -245,14 +311,19 @@ def shared_passages(docs: DataFrame, least_words: int = 50, similarity: float =
 
     Returns doc_id, start and end (bytes of the UTF-8 text), n_words, similarity
     and source_doc_id. A document has a row for each passage and source; the
-    first holder of a passage has none. Whole texts count, and null or short
-    ones have no passages. Rows without doc_id take no part; rows that share a
+    first holder of a passage has none. Each run of `least_words` words that an
+    earlier document has word for word is inside such a row; runs that follow one
+    another in the document and have the same source make one passage, even if
+    they stand apart in the source. Whole texts count, and null or short ones have
+    no passages. Rows without doc_id take no part; rows that share a
     doc_id aren't compared with one another.
     """
     found = written(seeds(docs), "seeds")
     firsts = written(found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where(
         "first.doc_id < last").select("seed", F.col("first.doc_id").alias("other"), F.col("first.at").alias("other_at")), "first-holders")
-    matches = found.join(firsts, "seed").where("doc_id > other").select("doc_id", "other", "at", "nth", "other_at")
+    whole = written(whole_runs(docs, found.join(firsts.select("seed"), "seed").select("doc_id", "nth"), least_words), "whole-runs")
+    matches = found.join(firsts, "seed").where("doc_id > other").select("doc_id", "other", "at", "nth", "other_at").union(
+        whole.where(F.col("nth") % 8 == 0).select("doc_id", "other", "at", "nth", "other_at"))
     chained = written(chains(matches, least_words).withColumn("chain", F.monotonically_increasing_id()), "chains")
     wanted = written(chained.select("chain", F.lit(0).alias("side"), F.col("doc_id").alias("id"), "at", "until").union(
         chained.select("chain", F.lit(1), "other", "other_at", "other_until")), "slices")
@@ -274,9 +345,15 @@ def shared_passages(docs: DataFrame, least_words: int = 50, similarity: float =
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 6, kinds)],
                                              names=["doc_id", "start", "end", "n_words", "similarity", "source_doc_id"])
 
-    return pairs.select("a.id", "a.begin", "a.inside", "a.goes_on", "a.bytes", F.col("b.id").alias("other"), F.col("b.inside").alias("other_at"),
-                        F.col("b.bytes").alias("other_bytes")).mapInArrow(
+    aligned = pairs.select("a.id", "a.begin", "a.inside", "a.goes_on", "a.bytes", F.col("b.id").alias("other"), F.col("b.inside").alias("other_at"),
+                           F.col("b.bytes").alias("other_bytes")).mapInArrow(
         work, "doc_id long, start long, end long, n_words long, similarity double, source_doc_id long")
+    in_order = Window.partitionBy("doc_id", "other").orderBy("nth")
+    exact = whole.withColumn("row", F.col("nth") - F.dense_rank().over(in_order)).groupBy("doc_id", "other", "row").agg(
+        F.min("at").cast("long").alias("start"), F.max("until").cast("long").alias("end"), (F.max("nth") - F.min("nth") + least_words).cast("long").alias("n_words")).select(
+        "doc_id", "start", "end", "n_words", F.lit(1.0).alias("similarity"), F.col("other").alias("source_doc_id"))
+    before = Window.partitionBy("doc_id", "source_doc_id").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    return aligned.union(exact).withColumn("covered", F.coalesce(F.max("end").over(before), F.lit(0))).where("end > covered").drop("covered")
 
 
 def without_shared_passages(docs: DataFrame, least_words: int = 50, similarity: float = 0.8) -> DataFrame:
