@@ -260,6 +260,17 @@ def test_toxicity(spark, docs, empty):
     assert toxicity.toxicity_report(empty, table.select("doc_id", "toxic")).count() == 0
 
 
+@pytest.mark.parametrize("clean", [200, 1800])
+def test_toxicity_does_not_depend_on_the_mix(spark, clean):
+    text = lambda word: f"{PASSAGE} {word}"
+    made = [(i, text("grobian" if i % 2 else "und"), 1) for i in range(200)]
+    made += [(i, text("grobian" if i % 10 == 0 else "und"), 0) for i in range(200, 200 + clean)]
+    table = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    found = toxicity.toxicity_report(table.select("doc_id", "text"), table.select("doc_id", "toxic")).toPandas()
+    has_word = found.doc_id.map({i: t.endswith("grobian") for i, t, _ in made})
+    assert (found.toxic == has_word).mean() > 0.99
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs):
     table = docs
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -41,6 +41,7 @@ def features(text: str, wanted: dict[bytes, float] | None = None) -> Counter[byt
 class OrdinalModel:
     words: dict[bytes, float]  # weights
     thresholds: np.ndarray
+    cut: float = 0.5  # a text is toxic if grade 0 is less likely than this
 
     def place(self, text: str) -> float:
         """Where a text stands on the scale: weighted words, a repeated one less each time."""
@@ -52,11 +53,11 @@ class OrdinalModel:
         return np.diff(np.hstack([np.zeros((len(places), 1)), below, np.ones((len(places), 1))]), axis=1)
 
 
-def fit_ordinal(features: np.ndarray, grades: np.ndarray, count: int, steps: int = 1500, rate: float = 0.05,
+def fit_ordinal(features: np.ndarray, grades: np.ndarray, count: int, shares: np.ndarray, steps: int = 1500, rate: float = 0.05,
                 decay: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds of `count` grades, by gradient ascent on the likelihood.
 
-    Thresholds are a first one and positive gaps, so they can't cross.
+    `shares` says how much each row counts; they add up to 1. Thresholds are a first one and positive gaps, so they can't cross.
     """
     size = features.shape[1]
     p = np.concatenate([np.zeros(size), [0.0], np.zeros(count - 2)])
@@ -67,10 +68,10 @@ def fit_ordinal(features: np.ndarray, grades: np.ndarray, count: int, steps: int
         place = features @ p[:size]
         upper, lower = (1 / (1 + np.exp(np.clip(place - edges[grades + k], -50, 50))) for k in (1, 0))
         chance = np.maximum(upper - lower, 1e-12)
-        up, low = upper * (1 - upper) / chance, lower * (1 - lower) / chance
+        up, low = shares * upper * (1 - upper) / chance, shares * lower * (1 - lower) / chance
         to_edges = np.bincount(grades + 1, up, count + 1) - np.bincount(grades, low, count + 1)
         inner = to_edges[1:-1]
-        slope = np.concatenate([-(features.T @ (up - low)), [inner.sum()], gaps * np.cumsum(inner[::-1])[::-1][1:]]) / len(grades)
+        slope = np.concatenate([-(features.T @ (up - low)), [inner.sum()], gaps * np.cumsum(inner[::-1])[::-1][1:]])
         slope[:size] -= decay * p[:size]
         first += 0.1 * (slope - first)
         second += 0.001 * (slope ** 2 - second)
@@ -78,6 +79,21 @@ def fit_ordinal(features: np.ndarray, grades: np.ndarray, count: int, steps: int
     return p[:size], p[size] + np.concatenate([[0.0], np.cumsum(np.exp(p[size + 1:]))])
 
 
+def best_cut(clean_chance: np.ndarray, toxic: np.ndarray) -> float:
+    """The chance of grade 0 that parts toxic from clean texts best, both classes counting the same.
+
+    Of equally good cuts the nearest to 0.5; that one too if a class is missing.
+    """
+    if not 0 < toxic.sum() < len(toxic):
+        return 0.5
+    levels = np.unique(clean_chance)
+    cuts = np.append((levels[1:] + levels[:-1]) / 2, 0.5)
+    below = [np.searchsorted(np.sort(clean_chance[toxic == k]), cuts, "left") / (toxic == k).sum() for k in (0, 1)]
+    right = np.round(below[1] - below[0], 9)
+    best = cuts[right == right.max()]
+    return float(best[np.abs(best - 0.5).argmin()])
+
+
 def telling_words(labelled: DataFrame, most: int = 400) -> list[bytes]:
     """Words and word beginnings that set toxic texts apart: the largest scores of a
     two-proportion test on the numbers of documents, toxic and clean."""
@@ -104,7 +120,9 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, levels: int =
 
     `labels` has doc_id and toxic (0 or 1; others are left out). Grade 0 is
     clean. Toxic texts are graded 1 to `levels` by thirds (for three levels) of
-    how densely telling words stand in them. None without toxic or clean texts.
+    how densely telling words stand in them. Both classes count the same, however
+    many texts each has, so a verdict doesn't depend on the mix. A fifth of the
+    texts is held out to choose the cut. None without toxic or clean texts.
     """
     chosen = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     counts = {r["toxic"]: r["count"] for r in chosen.groupBy("toxic").count().collect()}
@@ -113,8 +131,9 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, levels: int =
     even = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
     share = F.when(F.col("toxic") == 1, min(1.0, per_label / counts[1])).otherwise(min(1.0, per_label / counts[0]))
     sample = written(docs.select("doc_id", "text").where("text is not null").join(
-        F.broadcast(chosen.where(even < share).select("doc_id", "toxic")), "doc_id"), "toxicity-sample")
-    words = telling_words(sample)
+        F.broadcast(chosen.where(even < share).select("doc_id", "toxic")), "doc_id").withColumn(
+        "held_out", F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(5)) == 0), "toxicity-sample")
+    words = telling_words(sample.where("not held_out"))
     if not words:
         return None
     unit = OrdinalModel({w: float(i) for i, w in enumerate(words)}, np.zeros(1))
@@ -123,27 +142,31 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, levels: int =
     for row, r in enumerate(rows):
         features[row, r["places"]] = np.log1p(r["counts"])
     toxic, density = np.array([r["toxic"] for r in rows]), np.array([sum(r["counts"]) / max(1, r["n_chars"]) for r in rows])
-    steps = np.quantile(density[toxic == 1], np.arange(1, levels) / levels)
+    held = np.array([r["held_out"] for r in rows])
+    steps = np.quantile(density[(toxic == 1) & ~held], np.arange(1, levels) / levels)
     grades = np.where(toxic == 1, 1 + np.searchsorted(steps, density, "left"), 0)
-    weights, thresholds = fit_ordinal(features, grades, levels + 1)
-    return OrdinalModel(dict(zip(words, weights.tolist())), thresholds)
+    shares = 0.5 / np.maximum(1, np.bincount(toxic[~held], minlength=2))[toxic[~held]]
+    weights, thresholds = fit_ordinal(features[~held], grades[~held], levels + 1, shares)
+    model = OrdinalModel(dict(zip(words, weights.tolist())), thresholds)
+    model.cut = best_cut(model.grades(features[held] @ weights)[:, 0], toxic[held])
+    return model
 
 
 def _count_words(sample: DataFrame, unit: OrdinalModel) -> DataFrame:
     """How often each telling word stands in each text; `unit` maps a word to its number."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
+            texts = batch.column(2).to_pylist()
             found = [{int(unit.words[w]): n for w, n in features(t, unit.words).items()} for t in texts]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(t) for t in texts], pa.int64()), pa.array([list(c) for c in found], pa.list_(pa.int32())),
-                pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))], names=["toxic", "n_chars", "places", "counts"])
+                batch.column(0), batch.column(1), pa.array([len(t) for t in texts], pa.int64()), pa.array([list(c) for c in found], pa.list_(pa.int32())),
+                pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))], names=["toxic", "held_out", "n_chars", "places", "counts"])
 
-    return sample.select("toxic", "text").mapInArrow(work, "toxic int, n_chars long, places array<int>, counts array<int>")
+    return sample.select("toxic", "held_out", "text").mapInArrow(work, "toxic int, held_out boolean, n_chars long, places array<int>, counts array<int>")
 
 
 def grade(docs: DataFrame, model: OrdinalModel | None) -> DataFrame:
-    """doc_id, severity (the expected grade), grade (the likeliest) and toxic (whether that is above 0).
+    """doc_id, severity (the expected grade), grade (0 for clean, else the likeliest other) and toxic (whether that is above 0).
 
     The whole text counts. A null or empty text, or any text without a model, has severity 0.
     """
@@ -155,7 +178,7 @@ def grade(docs: DataFrame, model: OrdinalModel | None) -> DataFrame:
                 chances = model.grades(places)
                 empty = np.array([not t.as_py() for t in batch.column(1)])
                 severity = np.where(empty, 0.0, chances @ np.arange(chances.shape[1]))
-                best = np.where(empty | (chances[:, 0] >= 0.5), 0, 1 + chances[:, 1:].argmax(1)).astype(np.int32)
+                best = np.where(empty | (chances[:, 0] >= model.cut), 0, 1 + chances[:, 1:].argmax(1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(severity), pa.array(best), pa.array(best > 0)],
                                              names=["doc_id", "severity", "grade", "toxic"])
 
