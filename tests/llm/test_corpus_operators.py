@@ -169,6 +169,15 @@ def test_near_duplicates(docs, empty, rows):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_texts_without_an_id_of_their_own_stay(spark):
+    a, b, c, d, e = (prose(100) for _ in range(5))
+    docs = spark.createDataFrame([(None, a), (None, b), (None, b), (None, c), (7, c), (8, d), (8, e), (9, e)], "doc_id long, text string")
+    kept = simhash.without_near_duplicates(docs)
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, a), (None, b), (7, c), (8, d), (8, e)])
+    twice = spark.createDataFrame([(7, a), (8, b + a), (8, d)], "doc_id long, text string")
+    assert {r["text"] for r in passages.without_shared_passages(twice).collect()} == {a, b + a, d}
+
+
 def test_crowded_keys_lose_no_link(spark):
     pick = np.random.default_rng(2)
     near = {int(x) for x in [0] + [1 << int(b) for b in range(40)] + [(1 << int(a)) ^ (1 << int(b)) for a, b in pick.integers(0, 40, (300, 2))]}

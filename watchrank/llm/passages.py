@@ -360,10 +360,13 @@ def without_shared_passages(docs: DataFrame, least_words: int = 50, similarity:
     """`docs` with each shared passage left only in the document that had it first.
 
     A document of which no word remains goes; others keep their place and
-    columns, and n_chars, if there, follows the text.
+    columns, and n_chars, if there, follows the text. Different texts under one
+    doc_id stay whole, as a passage's place doesn't tell which of them it is in.
     """
+    unclear = docs.groupBy(F.col("doc_id").alias("_id")).agg(
+        F.min(F.xxhash64("text")).alias("least"), F.max(F.xxhash64("text")).alias("most")).where("least < most").select("_id")
     spans = written(shared_passages(docs, least_words, similarity).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans")), "spans")
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans")).join(unclear, "_id", "left_anti"), "spans")
     text = F.col("text").cast("binary")
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("kept"))
     kept = F.aggregate("_spans", start, lambda done, span: F.struct(

@@ -53,14 +53,15 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and fingerprint (a signed long) of every row."""
+    """doc_id, fingerprint (a signed long) and text_hash of every row."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t.as_py(), shingle) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64()), batch.column(2)],
+                                             names=["doc_id", "fingerprint", "text_hash"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        work, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint long")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        work, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint long, text_hash long")
 
 
 def _remainder(word: int) -> int:
@@ -136,6 +137,15 @@ def fingerprint_links(distinct: DataFrame, most_bits: int = 2) -> DataFrame:
     return pairs.union(row.where("b is not null"))
 
 
+def _classes(found: DataFrame, most_bits: int) -> DataFrame:
+    """Each fingerprint's component (a fingerprint in it, never null) and component_id (its smallest doc_id)."""
+    distinct = written(found.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
+    linked = components(fingerprint_links(distinct, most_bits)).withColumnRenamed("node", "fingerprint")
+    classes = distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    heads = classes.groupBy("component").agg(F.min("least").alias("component_id"))
+    return written(classes.join(heads, "component").select("fingerprint", "component", "component_id"), "components")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> DataFrame:
     """Every row's doc_id, fingerprint (16 hex digits) and component_id.
 
@@ -144,20 +154,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> Da
     doc_id. Texts without words have fingerprint 0 and are linked like any other.
     """
     found = written(fingerprints(docs, shingle), "fingerprints")
-    distinct = written(found.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
-    linked = components(fingerprint_links(distinct, most_bits)).withColumnRenamed("node", "fingerprint")
-    classes = distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    heads = classes.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = written(classes.join(heads, "component").select("fingerprint", "component_id"), "components")
-    return found.join(named, "fingerprint").select(
+    return found.join(_classes(found, most_bits), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> DataFrame:
     """`docs` with one document of each component: that with the smallest doc_id.
 
-    Of rows that share that doc_id one stays. A document without doc_id stays
-    only where its component has no other.
+    Of its rows that share that doc_id one stays. A document without doc_id stays
+    only where its component has none with one. Texts of different components
+    all stay, even without doc_id or under the same one.
     """
-    heads = written(near_duplicates(docs, shingle, most_bits).select("component_id").distinct(), "heads")
-    return docs.join(heads, docs["doc_id"].eqNullSafe(heads["component_id"]), "left_semi").dropDuplicates(["doc_id"])
+    found = written(fingerprints(docs, shingle), "fingerprints")
+    heads = written(found.join(_classes(found, most_bits), "fingerprint").groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("head")).select(
+        F.col("head.doc_id").alias("_id"), F.col("head.text_hash").alias("_head")), "heads")
+    hashed = docs.withColumn("_hash", F.xxhash64("text"))
+    return hashed.join(heads, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_head")), "left_semi").dropDuplicates(
+        ["doc_id", "_hash"]).select(*docs.columns)
