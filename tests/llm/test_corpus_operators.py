@@ -258,6 +258,11 @@ def test_languages(spark, docs, empty):
     assert langid.language_report(empty).count() == 0
 
 
+def test_no_language_to_learn_from_keeps_all_texts(docs, rows):
+    kept = langid.in_known_language(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(i for i, t, *_ in rows if re.search(r"[^\W\d_]", t or ""))
+
+
 def test_toxicity(spark, docs, empty):
     made = [(i, prose(60) + (" grobian" * (1 + i % 5) if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
     table = spark.createDataFrame(made, "doc_id long, text string, toxic int")

@@ -185,6 +185,11 @@ def language_report(docs: DataFrame) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """`docs` without those whose language can't be told: no letters, or a score below `least`."""
+    """`docs` without those whose language can't be told: no letters, or a score below `least`.
+
+    If no text has a language to learn from, every document with letters stays.
+    """
     network = fit(docs.where(~is_held_out()))
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify(docs, network).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*docs.columns)
