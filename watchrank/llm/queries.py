@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from watchrank.llm import langid, mixing, packing, passages, quality, search, sharding, simhash, token_store, toxicity
+from watchrank.llm import langid, minhash, mixing, packing, passages, quality, search, sharding, simhash, token_store, toxicity, whitening
 from watchrank.llm.common import read_table
 from watchrank.llm.tokens import tokenizer_path
 
@@ -57,3 +58,13 @@ def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Each document's predicted language."""
     return langid.language_report(read_table(spark, base, "documents"))
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's group of texts that share most of their word pairs."""
+    return minhash.near_duplicates(read_table(spark, base, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Each vector's values on the 16 leading components."""
+    return whitening.whitened_embeddings(read_table(spark, base, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
