@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from watchrank.llm.common import written
 
-DEGREE = 8  # of the polynomial
+DEGREE = 6  # of the polynomial
 ROUNDS = 12  # after which a block that isn't certified is widened
-CERTIFIED = 2e-14  # largest residual, as a share of the first component's variance
+CERTIFIED = 1e-13  # largest residual, as a share of the first component's variance
 NO_VARIANCE = 1e-11  # share of the first component's variance that can't be told from none
 
 
@@ -46,6 +46,26 @@ def _summed(vectors: DataFrame, work: Callable[[np.ndarray], np.ndarray], width:
     return np.array([r["sums"] for r in sorted(rows, key=lambda r: r["row"])])
 
 
+def least_variance(times: Callable[[np.ndarray], np.ndarray], size: int, rng: np.random.Generator, steps: int = 8) -> float:
+    """A bound below which hardly any direction's variance lies, from a few Lanczos steps."""
+    basis = [rng.standard_normal(size)]
+    basis[0] /= np.linalg.norm(basis[0])
+    matrix = np.zeros((steps, steps))
+    for i in range(steps):
+        following = times(basis[i][:, None])[:, 0]
+        for _ in range(2):
+            for j, own in enumerate(basis):
+                part = own @ following
+                matrix[j, i] += part
+                following = following - part * own
+        rest = np.linalg.norm(following)
+        if rest <= CERTIFIED * abs(matrix[0, 0]) * size or i == steps - 1:
+            found = np.linalg.eigvalsh((matrix + matrix.T)[:i + 1, :i + 1] / 2)
+            return max(0.0, float(found[0] - rest))
+        basis.append(following / rest)
+    return 0.0
+
+
 def leading_components(times: Callable[[np.ndarray], np.ndarray], size: int, count: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Variances, falling, and unit vectors (columns) of the `count` leading components.
 
@@ -54,6 +74,7 @@ def leading_components(times: Callable[[np.ndarray], np.ndarray], size: int, cou
     rng = np.random.default_rng(seed)
     width, rounds, last = min(size, 2 * count), 0, np.inf
     block = np.linalg.qr(rng.standard_normal((size, width)))[0]
+    low = least_variance(times, size, rng) if width < size else 0.0
     while True:
         product = times(block)
         variance, turn = np.linalg.eigh((block.T @ product + product.T @ block) / 2)
@@ -69,16 +90,17 @@ def leading_components(times: Callable[[np.ndarray], np.ndarray], size: int, cou
             block = np.linalg.qr(np.hstack((block, rng.standard_normal((size, wider - width)))))[0]
             width = wider
             continue
-        # the unwanted part reaches from 0 to the least variance in the block
-        half = variance[-1] / 2
+        # the unwanted part of the spectrum reaches up to the least variance in the block
+        low = min(low, 0.9 * variance[-1])
+        middle, half = (variance[-1] + low) / 2, (variance[-1] - low) / 2
         if half <= NO_VARIANCE * variance[0]:
             block = np.linalg.qr(product)[0]
             continue
-        scale = first = half / (variance[0] - half)
-        before, block = block, (product - half * block) * scale / half
+        scale = first = half / (variance[0] - middle)
+        before, block = block, (product - middle * block) * scale / half
         for _ in range(DEGREE - 1):
             following = 1 / (2 / first - scale)
-            before, block = block, 2 * (times(block) - half * block) * following / half - scale * following * before
+            before, block = block, 2 * (times(block) - middle * block) * following / half - scale * following * before
             scale = following
         block = np.linalg.qr(block)[0]
 
