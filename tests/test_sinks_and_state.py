@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from compare import duck
 from conftest import data_dir
 from tiny import write_tables
-from watchrank.models.factors import fixture_model, load_model, read_model_table, save_model
+from watchrank.models.factors import fixture_model, load_model, read_lists, read_model_table, save_model
 from watchrank.operators import catalog, features, metrics
 from watchrank.operators.recommend import recommendation_documents
 from watchrank.plans import jobs
+from watchrank.plans.replay import weekly_replay
+from watchrank.schemas import METRIC_NAMES
 from watchrank.sources import sinks
 from watchrank.sources.tables import TableSource
 from watchrank.streaming.upsert import upsert_ratings
@@ -98,6 +100,42 @@ def test_replay_matches_sql_and_is_idempotent(spark, scratch):
     assert nxt == {"daily": 43, "weekly": 40}
 
 
+def test_replay_reads_each_log_once(spark, scratch):
+    reads = []
+
+    class Counted(TableSource):
+        def table(self, name):
+            reads.append(name)
+            return super().table(name)
+
+    base = data_dir("odd")
+    found = weekly_replay(spark, base, scratch + "/counted", 40, 42, tables=Counted(spark, base))
+    assert found.count() == 18 and reads.count("watch_log") == reads.count("click_log") == 1
+
+
+def test_ratings_of_any_cutoff_come_from_the_weekly_table(spark):
+    source = TableSource(spark, data_dir("odd"))
+    shares = features.weekly_shares(source.watch_log(), source.click_log(), 38, 45)
+    for week in (38, 41, 45):
+        got, want = features.ratings_upto(shares, week), features.ratings(source.watch_log(), source.click_log(), week)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_a_model_appears_with_its_metrics(spark, scratch):
+    users, items = spark.createDataFrame([(1,), (2,)], "subsr_id long"), spark.createDataFrame([(3,)], "program_id long")
+    summary = spark.createDataFrame([(0.5,) * 6], ", ".join(f"{name} double" for name in METRIC_NAMES))
+    lists = spark.createDataFrame([(1, 1, 3, 0.5)], "subsr_id long, rank int, program_id long, pred_rating double")
+    path, history = scratch + "/m", scratch + "/h"
+    first = save_model(fixture_model(users, items), path, lists, 40, history)
+    with pytest.raises(FileNotFoundError):
+        load_model(spark, path)
+    sinks.append_metric_history(summary, "daily", 40, history, model=first)
+    assert load_model(spark, path).users.count() == 2
+    save_model(fixture_model(users.limit(1), items), path, lists.limit(0), 40, history)  # its run fails before the history is written
+    assert load_model(spark, path).users.count() == 2 and read_lists(spark, path, 40).count() == 1
+    assert sinks.read_history(spark, history).count() == 6
+
+
 def test_model_round_trip(spark, scratch):
     users = spark.createDataFrame([(1,), (2 ** 40,)], "subsr_id long")
     items = spark.createDataFrame([(3,), (5,)], "program_id long")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchrank.schemas import FACTORS
+from watchrank.sources.sinks import recorded_models
 
 
 @dataclass
@@ -118,10 +119,13 @@ def fixture_score_expr() -> Column:
 
 # --- persistence -----------------------------------------------------------
 
-def save_model(model: FactorModel, path: str, lists: DataFrame | None = None, week: int | None = None) -> str:
+def save_model(model: FactorModel, path: str, lists: DataFrame | None = None, week: int | None = None,
+               history_path: str | None = None) -> str:
     """Publish ``model`` under ``path`` as a new version and return its folder.
 
     ``lists``, the recommendations that it made for ``week``, are published with it.
+    With ``history_path``, readers ignore the version until the metric history there
+    names it (``sinks.record_history``), so model and metrics appear together or not at all.
 
     Each publication writes a fresh version folder: factor tables
     partitioned by side first, the parameters as JSON last. Readers take
@@ -137,29 +141,42 @@ def save_model(model: FactorModel, path: str, lists: DataFrame | None = None, we
     if lists is not None:
         lists.write.mode("error").parquet(version + "/lists")
     about = model.describe() | ({} if week is None else {"week": week, "has_lists": lists is not None})
+    about |= {} if history_path is None else {"history_path": history_path}
     spark.createDataFrame([(json.dumps(about),)], "params string").coalesce(1).write.mode(
         "error"
     ).text(version + "/params")
     return version
 
 
+def _newest(versions: DataFrame) -> str | None:
+    """The newest version folder, of those that wait for no metric history or are named in theirs."""
+    for row in versions.orderBy(F.desc("folder")).toLocalIterator():
+        history = row["about"]["history_path"]
+        if history is None or row["folder"].rsplit("/", 1)[1] in recorded_models(versions.sparkSession, history):
+            return row["folder"]
+    return None
+
+
+def _versions(spark: SparkSession, path: str) -> DataFrame:
+    """folder and about (what its parameters say) of each complete version under ``path``."""
+    about = F.from_json("value", "week int, has_lists boolean, history_path string").alias("about")
+    return spark.read.text(path.rstrip("/") + "/v-*/params").select(F.regexp_replace(F.input_file_name(), "/params/[^/]*$", "").alias("folder"), about)
+
+
 def current_version(spark: SparkSession, path: str) -> str:
     """Folder of the newest complete model version published under ``path``."""
-    files = spark.read.text(path.rstrip("/") + "/v-*/params").select(F.input_file_name().alias("f"))
-    newest = files.agg(F.max("f")).first()[0]
+    newest = _newest(_versions(spark, path))
     if newest is None:
         raise FileNotFoundError(f"no published model under {path}")
-    return newest.rsplit("/params/", 1)[0]
+    return newest
 
 
 def read_lists(spark: SparkSession, path: str, week: int) -> DataFrame:
     """The lists for ``week`` as last published under ``path``; other weeks' lists stand beside them."""
-    about = F.from_json("value", "week int, has_lists boolean")
-    found = spark.read.text(path.rstrip("/") + "/v-*/params").select(F.input_file_name().alias("f"), about.alias("about"))
-    newest = found.where((F.col("about.week") == week) & F.col("about.has_lists")).agg(F.max("f")).first()[0]
+    newest = _newest(_versions(spark, path).where((F.col("about.week") == week) & F.col("about.has_lists")))
     if newest is None:
         raise FileNotFoundError(f"no lists for week {week} under {path}")
-    return spark.read.parquet(newest.rsplit("/params/", 1)[0] + "/lists")
+    return spark.read.parquet(newest + "/lists")
 
 
 def read_model_table(spark: SparkSession, path: str) -> DataFrame:
@@ -179,6 +196,7 @@ def load_model(spark: SparkSession, path: str) -> FactorModel:
     items = table.where(F.col("side") == "item").select("id", "bias", "factors")
     clip = tuple(params.pop("clip")) if params.get("clip") else None
     params.pop("clip", None)
+    params.pop("history_path", None)
     rank = params.pop("rank")
     mean = params.pop("global_mean")
     return FactorModel(users, items, rank, mean, clip, params)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from watchrank.config import ensure_checkpoint_dir
 from watchrank.functions.measures import age_days, watch_ratio
-from watchrank.functions.weeks import week_upto
+from watchrank.functions.weeks import sunday_week, week_upto
 from watchrank.sources.validate import is_valid, keyed
 
 PAIR = ["subsr_id", "program_id"]
@@ -100,8 +100,6 @@ def watch_ratio_rows(watch_log: DataFrame) -> DataFrame:
 
 def sunday_week_days(log: DataFrame) -> DataFrame:
     """One row per calendar day with activity: day, year and Sunday-week number."""
-    from watchrank.functions.weeks import sunday_week
-
     days = log.where(F.col("log_dt").isNotNull()).select(F.to_date("log_dt").alias("day")).distinct()
     return days.select("day", F.year("day").alias("year"), sunday_week("day").alias("week"))
 
@@ -217,6 +215,24 @@ def ratings(
     return ratings_of(pairs)
 
 
+def weekly_shares(watch_log: DataFrame, click_log: DataFrame, first_week: int, last_week: int) -> DataFrame:
+    """Best watched share of each pair and week, from which ``ratings_upto`` makes the ratings of any cutoff.
+
+    All weeks up to ``first_week`` count as that one, so the table holds little more than a row per pair.
+    """
+    def rows(log: DataFrame, ratio: Column) -> DataFrame:
+        week = F.greatest(sunday_week("log_dt"), F.lit(first_week))
+        return valid_activity(log, last_week).select(*PAIR, week.alias("week"), ratio.alias("ratio"))
+
+    both = rows(watch_log, watch_ratio()).unionByName(rows(click_log, F.lit(None).cast("double")))
+    return both.groupBy(*PAIR, "week").agg(F.max("ratio").alias("watch_tms_max"))
+
+
+def ratings_upto(shares: DataFrame, week: int) -> DataFrame:
+    """The same as ``ratings`` with cutoff ``week``, from the table of ``weekly_shares``."""
+    return ratings_of(shares.where(F.col("week") <= week).groupBy(*PAIR).agg(F.max("watch_tms_max").alias("watch_tms_max")))
+
+
 # --- SQL statements of the same results, for checking the DataFrame plans ---
 
 WEEK = "CAST(strftime(log_dt, '%U') AS INTEGER)"

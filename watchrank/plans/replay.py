@@ -4,8 +4,10 @@ record each week's six metrics in the metric history.
 The history is the resume point: weeks already recorded in full for the
 run are skipped, a week is written only after its evaluation finished,
 and writing replaces that (run, week) partition, so rerunning changes
-nothing. The week loop runs on the driver, but each week is an ordinary
-distributed job over the whole logs cut at that week.
+nothing. Both logs are read once, into a table of each pair's best
+share per week, partitioned by week; every cutoff's ratings come from its
+partitions. The week loop runs on the driver, but each week is an ordinary
+distributed job.
 """
 
 from __future__ import annotations
@@ -15,8 +17,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchrank.config import scratch_dir
+from watchrank.operators import features
 from watchrank.plans.context import RunContext
 from watchrank.sources import sinks
+from watchrank.sources.tables import TableSource
+
+SHARES = "subsr_id long, program_id long, watch_tms_max double, week int"
 
 
 def weekly_replay(
@@ -29,6 +36,7 @@ def weekly_replay(
     evaluate: Callable[[RunContext], DataFrame] | None = None,
     series_path: str | None = None,
     start_label: str = "2024.09.01",
+    tables: TableSource | None = None,
 ) -> DataFrame:
     """Evaluate weeks ``first_week..last_week`` not yet recorded for ``run_id``.
 
@@ -42,8 +50,14 @@ def weekly_replay(
     done = sinks.complete_weeks(sinks.read_history(spark, history_path)).where(F.col("run_id") == run_id)
     last_done = done.agg(F.max("week")).first()[0]
     start = first_week if last_done is None else max(first_week, last_done + 1)
+    tables = tables or TableSource(spark, base)
+    if start <= last_week:
+        folder = scratch_dir(spark, "weekly-shares")
+        features.weekly_shares(tables.watch_log(), tables.click_log(), start, last_week).repartition("week", "subsr_id").write.partitionBy(
+            "week").parquet(folder)
+        shares = spark.read.schema(SHARES).parquet(folder)
     for week in range(start, last_week + 1):
-        ctx = RunContext(spark, base, week).materialize()
+        ctx = RunContext(spark, base, week, tables=tables, shares=shares).materialize()
         if ctx.holdout().n_eligible == 0:
             continue
         summary = evaluate(ctx).cache()

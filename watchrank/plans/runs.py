@@ -55,8 +55,8 @@ def daily_warp_run(
     """Daily run at cutoff ``week``: WARP model, six metrics, published
     model with the population's lists, and metric history. Without ``week`` the cutoff is the week after
     the last one that the history at ``history_path`` has for this run, or
-    ``first_week``. The history is written last, so the cutoff advances only
-    when the whole run succeeded."""
+    ``first_week``. The history is written last and names the model version, which
+    readers follow: a run that fails at any step changes neither the cutoff nor the model."""
     if week is None:
         week = first_week if history_path is None else next_week(spark, history_path, run_id, first_week)
     ctx = RunContext(spark, base, week, "positive", tables=tables).materialize()
@@ -65,9 +65,10 @@ def daily_warp_run(
     population = users.eligible_active_users(subscribers, ctx.ratings())
     summary, model, lists = evaluate_run(ctx, fit, population)
     summary = summary.checkpoint()
-    save_model(model, model_path or ctx.out_dir("warp-model"),
-               lists.select("subsr_id", F.col("rank").cast("int").alias("rank"), "program_id", "pred_rating"), week)
-    sinks.append_metric_history(summary, run_id, week, history_path or ctx.out_dir("metric-history"))
+    history = history_path or ctx.out_dir("metric-history")
+    version = save_model(model, model_path or ctx.out_dir("warp-model"),
+                         lists.select("subsr_id", F.col("rank").cast("int").alias("rank"), "program_id", "pred_rating"), week, history)
+    sinks.append_metric_history(summary, run_id, week, history, model=version)
     return summary
 
 
