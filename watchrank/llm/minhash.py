@@ -96,19 +96,23 @@ def _beside(pairs: DataFrame, table: DataFrame, side: str, column: str) -> DataF
     return dealt.drop("parts").join(values.drop("parts"), [side, "part"]).drop("part")
 
 
-def _linked(pairs: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs that are similar enough: by their sketches first, then by all shingles."""
+def _likely(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """The pairs that may be similar enough, by their sketches."""
     sketched = _beside(_beside(pairs, classes, "a", "sketch"), classes, "b", "sketch")
     both = F.slice(F.array_sort(F.array_union("a_sketch", "b_sketch")), 1, SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect("a_sketch", "b_sketch"), "both"))
-    likely = written(sketched.withColumn("both", both).where(
+    return written(sketched.withColumn("both", both).where(
         shared >= F.when(F.size("both") < SKETCH, similarity * F.size("both") - 1e-6).otherwise(least_overlap(similarity))).select("a", "b"), "likely-pairs")
+
+
+def _similar(likely: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs that are similar enough, by all their shingles."""
     whole = _beside(_beside(likely, sets, "a", "shingles"), sets, "b", "shingles")
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
     return whole.where(common + 1e-6 >= similarity * (F.size("a_shingles") + F.size("b_shingles") - common)).select("a", "b")
 
 
-def _crowded_links(crowd: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _crowded_links(crowd: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """Links that connect all similar texts of `crowd` (text, n, shingles).
 
     Of two similar sets with a and b shingles, at least s * (a + b) / (1 + s) are
@@ -134,8 +138,8 @@ def _crowded_links(crowd: DataFrame, classes: DataFrame, sets: DataFrame, simila
     crowded = lists.where(F.col("members") > CROWD)
     centres = crowded.groupBy(*keys).agg(F.max(F.struct("ordinary", "text")).alias("centre")).select(*keys, F.col("centre.text").alias("centre"))
     spokes = crowded.join(centres, keys).where("text <> centre").select(F.least("text", "centre").alias("a"), F.greatest("text", "centre").alias("b")).distinct()
-    first = written(_linked(written(_pairs(lists.where(F.col("members") <= CROWD), keys, similarity, facing).union(spokes).distinct(), "first-pairs"),
-                            classes, sets, similarity), "first-links")
+    near = written(_pairs(lists.where(F.col("members") <= CROWD), keys, similarity, facing).union(spokes).distinct(), "first-pairs")
+    first = written(_similar(_likely(near, classes, similarity), crowd, similarity), "first-links")
     groups = written(crowded.join(components(first).withColumnRenamed("node", "text"), "text", "left").withColumn(
         "component", F.coalesce("component", "text")), "crowded-groups")
     centre = centres.join(groups.select("text", "component").distinct(), F.col("centre") == F.col("text")).select(*keys, F.col("component").alias("main"))
@@ -143,7 +147,7 @@ def _crowded_links(crowd: DataFrame, classes: DataFrame, sets: DataFrame, simila
     rest = apart.where("component <> main").alias("a").join(apart.alias("b"), keys).where(
         (F.col("a.component") != F.col("b.component")) & facing & _fits(similarity)).select(
         F.least("a.text", "b.text").alias("a"), F.greatest("a.text", "b.text").alias("b")).distinct()
-    return first.union(_linked(written(rest, "last-pairs"), classes, sets, similarity))
+    return first.union(_similar(_likely(written(rest, "last-pairs"), classes, similarity), crowd, similarity))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 2, similarity: float = 0.8) -> DataFrame:
@@ -183,7 +187,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 2, similarity: float = 0.8)
         "place", F.col("alone") + F.row_number().over(own.orderBy("holders", "value"))).where(
         F.col("place") <= F.least("n", F.lit(SKETCH)) - needed + 1).select("text", "n", "value").withColumn(
         "members", F.count("*").over(Window.partitionBy("value"))).where("members > 1"), "lists")
-    pairs = written(_pairs(lists.where(F.col("members") <= CROWD), ["value"], similarity), "pairs")
+    likely = _likely(written(_pairs(lists.where(F.col("members") <= CROWD), ["value"], similarity), "pairs"), classes, similarity)
     crowd = written(lists.where(F.col("members") > CROWD).select("text").distinct(), "crowd")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,12 +195,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 2, similarity: float = 0.8)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(list(_sets(batch.column(2), shingle)), pa.list_(pa.int64()))],
                                              names=["text", "n", "shingles"])
 
-    wanted = pairs.select(F.col("a").alias("text")).union(pairs.select("b")).union(crowd).distinct()
+    wanted = likely.select(F.col("a").alias("text")).union(likely.select("b")).union(crowd).distinct()
     heads = classes.join(wanted, "text").select(F.col("text").alias("class"), "n", F.col("head.doc_id").alias("id"), F.col("head.text_hash").alias("hash"))
     sets = written(hashed.join(heads, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("text_hash").eqNullSafe(F.col("hash"))).select(
-        "class", "n", "text").mapInArrow(whole, "text long, n long, shingles array<long>").dropDuplicates(["text"]), "whole-sets")
-    links = written(_linked(pairs, classes, sets, similarity).union(
-        _crowded_links(sets.join(crowd, "text"), classes, sets, similarity)), "similar-texts")
+        "class", "n", "text").mapInArrow(whole, "text long, n long, shingles array<long>"), "whole-sets")  # repeated rows give repeated sets
+    crowded = written(sets.join(crowd, "text").dropDuplicates(["text"]), "crowded-sets")
+    links = written(_similar(likely, sets, similarity).union(_crowded_links(crowded, classes, similarity)), "similar-texts")
 
     linked = components(links).withColumnRenamed("node", "text")
     joined = classes.select("text", "digest", F.col("head.doc_id").alias("least")).join(linked, "text", "left").withColumn(
