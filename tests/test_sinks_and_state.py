@@ -20,8 +20,9 @@ from watchrank.plans import jobs
 from watchrank.plans.replay import weekly_replay
 from watchrank.schemas import METRIC_NAMES
 from watchrank.sources import sinks
+from watchrank.sources.scans import scan_week
 from watchrank.sources.tables import TableSource
-from watchrank.streaming.upsert import upsert_ratings
+from watchrank.streaming.upsert import read_progress, upsert_ratings
 
 
 @pytest.fixture(scope="module")
@@ -173,6 +174,25 @@ def test_streams_resume_without_double_counting(spark, tiny, scratch):
     assert first == again == batch == [(0, 2), (1, 2), (2, 1), (3, 2), (4, 1)]
 
 
+def test_streamed_pairs_have_one_row_each(spark, tiny, scratch):
+    """Files arrive between runs: the stored table has the newest values of each pair, and no others."""
+    rows = pq.read_table(f"{tiny}/watch_log.parquet")
+    folder, state = scratch + "/arriving/watch_log.parquet", scratch + "/state"
+    os.makedirs(folder)
+    for n in range(3):
+        pq.write_table(rows.slice(n * (rows.num_rows // 3), rows.num_rows if n == 2 else rows.num_rows // 3), f"{folder}/{n}.parquet")
+        found = jobs.streaming_pair_watch_stats(spark, scratch + "/arriving", state).collect()
+        want = features.pair_watch_stats(TableSource(spark, scratch + "/arriving").watch_log(), None)
+        assert sorted(map(tuple, found)) == sorted(map(tuple, want.select("subsr_id", "program_id", "watch_tms_max", "watch_cnt").collect()))
+    assert read_progress(spark, state + "/table").count() >= 3
+
+
+def test_week_scan_finds_unusual_years(spark):
+    days = spark.sql("SELECT timestamp_ntz'1969-10-08' AS log_dt UNION ALL SELECT timestamp_ntz'2024-10-08' UNION ALL "
+                     "SELECT timestamp_ntz'2024-10-20' UNION ALL SELECT timestamp_ntz'2099-10-08' UNION ALL SELECT NULL")
+    assert sorted(r["log_dt"].year for r in scan_week(days, 40).collect()) == [1969, 2024, 2099]
+
+
 def test_ratings_upsert_is_idempotent(spark, tiny, scratch):
     table = scratch + "/ratings"
     first = jobs.ratings_upsert(spark, tiny, table, window_days=7)

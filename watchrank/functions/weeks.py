@@ -73,3 +73,13 @@ def week_equals(ts: Column | str, week: int, years: Iterable[int] | None = None)
     if years is None:
         return col.isNotNull() & (sunday_week(col) == F.lit(week))
     return _ranges(col, [(week_start(y, week), week_end(y, week)) for y in sorted(set(years))])
+
+
+def near_week(ts: Column | str, week: int, usual: range = range(2000, 2050)) -> Column:
+    """True for every row in Sunday-week ``week``, and for those outside the usual years.
+
+    It consists of timestamp ranges only, so that a scan can skip by it whatever years the data has.
+    """
+    col = F.col(ts) if isinstance(ts, str) else ts
+    first, end = (F.lit(dt.datetime(year, 1, 1)).cast("timestamp_ntz") for year in (usual.start, usual.stop))
+    return week_equals(col, week, usual) | (col < first) | (col >= end)

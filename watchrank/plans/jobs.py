@@ -49,11 +49,7 @@ def scan_click_weeks_upto(spark: SparkSession, base: str, week: int = 40) -> Dat
 
 
 def scan_week(spark: SparkSession, base: str, week: int = 40) -> DataFrame:
-    """The log's span gives the years, so that the week becomes time ranges that the scan prunes by."""
-    log = TableSource(spark, base).watch_log()
-    span = log.agg(F.min("log_dt").alias("first"), F.max("log_dt").alias("last")).first()
-    years = [] if span["first"] is None else range(span["first"].year, span["last"].year + 1)
-    return scans.scan_week(log, week, years)
+    return scans.scan_week(TableSource(spark, base).watch_log(), week)
 
 
 # --- features --------------------------------------------------------------
@@ -420,7 +416,7 @@ def streaming_pair_watch_stats(spark: SparkSession, base: str, state_dir: str |
     root = state_dir or RunContext(spark, base).out_dir("stream-watch-stats")
     stats = pair_stats.watch_stats_stream(stream_table(spark, base, "watch_log"))
     pair_stats.run_keyed_state(stats, root + "/table", root + "/checkpoint")
-    return pair_stats.current_state(spark, root + "/table", ["watch_tms_max", "watch_cnt"])
+    return pair_stats.current_state(stats, root + "/table")
 
 
 def streaming_pair_click_stats(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
@@ -431,7 +427,7 @@ def streaming_pair_click_stats(spark: SparkSession, base: str, state_dir: str |
     root = state_dir or RunContext(spark, base).out_dir("stream-click-stats")
     stats = pair_stats.click_stats_stream(stream_table(spark, base, "click_log"))
     pair_stats.run_keyed_state(stats, root + "/table", root + "/checkpoint")
-    return pair_stats.current_state(spark, root + "/table", ["click_cnt", "last_click_dt"])
+    return pair_stats.current_state(stats, root + "/table")
 
 
 def streaming_item_audience(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from watchrank.functions.weeks import week_equals, week_upto
+from watchrank.functions.weeks import near_week, week_equals, week_upto
 
 
 def scan_weeks_upto(log: DataFrame, week: int, years: Iterable[int] | None = None) -> DataFrame:
@@ -16,8 +16,12 @@ def scan_weeks_upto(log: DataFrame, week: int, years: Iterable[int] | None = Non
 
 
 def scan_week(log: DataFrame, week: int, years: Iterable[int] | None = None) -> DataFrame:
-    """All rows in Sunday-week ``week`` of any year (or of the given years)."""
-    return log.where(week_equals("log_dt", week, years))
+    """All rows in Sunday-week ``week`` of any year (or of the given years).
+
+    The log's span needn't be known: without ``years`` the week's ranges of all usual years are pushed to the scan as well.
+    """
+    found = log.where(week_equals("log_dt", week, years))
+    return found if years is not None else found.where(near_week("log_dt", week))
 
 
 WEEK_SQL = "CAST(strftime({col}, '%U') AS INTEGER)"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchrank.sources.validate import is_valid, keyed
+from watchrank.streaming.sources import state_on_disk
 
 
 def audience_pairs_stream(watch_rows: DataFrame, click_rows: DataFrame) -> DataFrame:
@@ -30,10 +31,12 @@ def run_audience_pairs(pairs: DataFrame, sink_path: str, checkpoint_path: str, a
         .option("checkpointLocation", checkpoint_path)
     )
     if available_now:
-        query = writer.trigger(availableNow=True).start()
+        writer = writer.trigger(availableNow=True)
+    with state_on_disk(pairs.sparkSession):
+        query = writer.start()
+    if available_now:
         query.awaitTermination()
-        return query
-    return writer.start()
+    return query
 
 
 def current_audience(spark: SparkSession, sink_path: str) -> DataFrame:

@@ -2,23 +2,22 @@
 
 There is deliberately no watermark: rows may arrive weeks after their
 ``log_dt`` and must still count, so the aggregation state lives as long as
-the pair does (for very large state, run the session with the RocksDB
-state store provider). Each micro-batch's updated rows are written to a
-change table partitioned by batch id with dynamic partition overwrite, so
-a replayed batch replaces its own partition; the current table is the
-newest change of every pair. Together with the checkpointed source
-offsets, a restarted stream neither loses nor double-counts a row.
+the pair does. It is kept in RocksDB, on disk, and saved with the source offsets
+in the query's checkpoint. Each micro-batch gives the new values of the
+pairs it changed, which replace the old ones in a table with one row for each
+pair. A batch that is repeated after a failure writes the same values again, so
+a restarted stream neither loses nor double-counts a row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchrank.functions.measures import watch_ratio
 from watchrank.sources.validate import is_valid, keyed
-
-PAIR = ["subsr_id", "program_id"]
+from watchrank.streaming.sources import state_on_disk
+from watchrank.streaming.upsert import PAIR, merge_parts, read_current
 
 
 def watch_stats_stream(watch_rows: DataFrame) -> DataFrame:
@@ -37,42 +36,49 @@ def click_stats_stream(click_rows: DataFrame) -> DataFrame:
     )
 
 
-def _write_changes(table_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(table_path + "/changes")
-        )
+def replaced(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """``current`` with the rows of ``batch`` in place of those of the same pairs."""
+    if current is None:
+        return batch
+    return current.select(batch.columns).join(batch, PAIR, "left_anti").unionByName(batch)
+
 
-    return write
+def _merge_into(table_path: str):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # it is read twice, and reading it runs the batch
+        try:
+            merge_parts(batch, replaced, table_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    return merge
 
 
 def run_keyed_state(stats: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True):
-    """Start the aggregation ``stats`` writing its changes under ``table_path``.
+    """Start the aggregation ``stats``, which keeps the table at ``table_path`` current.
 
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it keeps running and the caller owns the returned query.
     """
     writer = (
         stats.writeStream.outputMode("update")
-        .foreachBatch(_write_changes(table_path))
+        .foreachBatch(_merge_into(table_path))
         .option("checkpointLocation", checkpoint_path)
     )
     if available_now:
-        query = writer.trigger(availableNow=True).start()
+        writer = writer.trigger(availableNow=True)
+    with state_on_disk(stats.sparkSession):
+        query = writer.start()
+    if available_now:
         query.awaitTermination()
-        return query
-    return writer.start()
+    return query
 
 
-def current_state(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
-    """The newest change of every pair: the table's current content."""
-    changes = spark.read.parquet(table_path + "/changes")
-    latest = changes.groupBy(*PAIR).agg(F.max_by(F.struct(*columns), "batch_id").alias("_s"))
-    return latest.select(*PAIR, *[F.col("_s")[c].alias(c) for c in columns])
+def current_state(stats: DataFrame, table_path: str) -> DataFrame:
+    """The current content of the table that ``stats`` is merged into, one row for each pair."""
+    spark = stats.sparkSession
+    table = read_current(spark, table_path)
+    return spark.createDataFrame([], stats.schema) if table is None else table.select(stats.columns)
 
 
 _VALID = "SELECT * FROM {t} WHERE e_bool = 0 AND subsr_id IS NOT NULL AND program_id IS NOT NULL"

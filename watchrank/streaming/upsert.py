@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,18 +55,33 @@ def read_progress(spark: SparkSession, table_path: str) -> DataFrame | None:
         raise
 
 
-def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The ratings table as last merged: the newest version of each part."""
+def read_current(spark: SparkSession, table_path: str, parts: list[int] | None = None) -> DataFrame | None:
+    """The table as last merged, or some of its parts: the newest version of each."""
     progress = read_progress(spark, table_path)
     if progress is None:
         return None
     newest = progress.select(F.explode("parts").alias("part"), "batch", "path").groupBy("part").agg(
-        F.max_by("path", "batch").alias("path")).collect()
+        F.max_by("path", "batch").alias("path")).where(F.lit(True) if parts is None else F.col("part").isin(parts)).collect()
     if not newest:
         return None
     return spark.read.parquet(*[f"{r['path']}/part={r['part']}" for r in newest])
 
 
+def merge_parts(delta: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame], table_path: str, batch: int,
+                upto: dt.datetime | None = None) -> None:
+    """Write new versions of those parts of a table keyed by pair that `delta` touches, then the record that names them.
+
+    `merge` makes their rows from the current ones (None: the table is new) and those of `delta`.
+    """
+    spark = delta.sparkSession
+    part = F.pmod(F.xxhash64(*PAIR), F.lit(PARTS)).cast("int")
+    touched = sorted(r["part"] for r in delta.select(part.alias("part")).distinct().collect())
+    path = f"{table_path}/batch={batch}-{uuid.uuid4().hex[:8]}"
+    if touched:
+        merge(read_current(spark, table_path, touched), delta).withColumn("part", part).repartition("part").write.mode("error").partitionBy("part").parquet(path)
+    spark.createDataFrame([(batch, upto, path, touched)], PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(table_path + "/_progress")
+
+
 def upsert_ratings(
     watch_log: DataFrame,
     click_log: DataFrame,
@@ -82,7 +98,6 @@ def upsert_ratings(
     last = None if progress is None else progress.orderBy(F.desc("batch")).first()
     batch = 0 if last is None else last["batch"] + 1
     start = None if last is None else last["upto"]
-    part = F.pmod(F.xxhash64(*PAIR), F.lit(PARTS)).cast("int")
     while True:
         waiting = arrivals if start is None else arrivals.where(F.col("load_dt") >= F.lit(start).cast("timestamp_ntz"))
         first = waiting.agg(F.min("load_dt")).first()[0]
@@ -91,17 +106,7 @@ def upsert_ratings(
         in_window = (F.col("load_dt") >= F.lit(first).cast("timestamp_ntz")) & (
             F.col("load_dt") < F.lit(first + dt.timedelta(days=window_days)).cast("timestamp_ntz"))
         upto = arrivals.where(in_window).agg(F.max("load_dt")).first()[0]
-        delta = batch_ratings(watch_log.where(in_window), click_log.where(in_window)).withColumn("part", part)
-        touched = sorted(r["part"] for r in delta.select("part").distinct().collect())
-        path = f"{table_path}/batch={batch}-{uuid.uuid4().hex[:8]}"
-        if touched:
-            current = read_current(spark, table_path)
-            if current is not None:
-                current = current.where(part.isin(touched))
-            merge_ratings(current, delta.drop("part")).withColumn("part", part).repartition("part").write.mode("error").partitionBy(
-                "part").parquet(path)
-        spark.createDataFrame([(batch, upto, path, touched)], PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(
-            table_path + "/_progress")
+        merge_parts(batch_ratings(watch_log.where(in_window), click_log.where(in_window)), merge_ratings, table_path, batch, upto)
         batch += 1
         start = first + dt.timedelta(days=window_days)
     return read_current(spark, table_path)
