@@ -16,9 +16,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import regex
 
-#: A blank that is followed by anything but white space opens a new chunk.
-_BEFORE_WORD = re.compile(r"(?= \S)")
-_LONG_SPACE = re.compile(r" (?:\s|$)")
+#: A blank or line end that is followed by anything but white space opens a new chunk.
+_BEFORE_WORD = re.compile(r"(?=[ \n]\S)")
+_LONG_SPACE = re.compile(r"\s\s|\0")
+#: A chunk whose only white space is its first character.
+_ONE_SPACE = re.compile(r"[ \n][!-~\xa1-\xff]+")
 
 #: The published patterns by which the two kinds of tokenizer cut their pieces.
 _KEEPS_SPACE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -34,8 +36,10 @@ class ChunkEncoder:
     """Encodes texts with a `tokenizers` file as little-endian unsigned 32-bit ids.
 
     `drops_space` says which kind of file it is: one that lower-cases and throws
-    white space away, or a byte-level one that keeps every byte. At most `memory`
-    chunks are remembered; then the memory starts afresh. Strings of special
+    white space away, or a byte-level one that keeps every byte. At most about `memory`
+    chunks are remembered, in a newer and an older half. When the newer half is full, it
+    becomes the older one; chunks that are met again move back, and the others are
+    forgotten with it. Strings of special
     tokens inside a text are ordinary text.
     """
 
@@ -48,6 +52,7 @@ class ChunkEncoder:
         self.drops_space = drops_space
         self.memory = memory
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.edge = np.zeros(max(vocabulary.values()) + 1, bool)
         if drops_space:
@@ -55,6 +60,7 @@ class ChunkEncoder:
         else:
             blank, self.line_end = (self.tokenizer.id_to_token(self._ids(" ")[0]), self._ids("\n")[0])
             self.edge[[i for token, i in vocabulary.items() if token.startswith(blank)]] = True
+            self.edge[self.line_end] = True
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -63,8 +69,7 @@ class ChunkEncoder:
         if not self.drops_space:
             if _LONG_SPACE.search(text):
                 return _BEFORE_WORD.split(text)
-            first, *others = text.split(" ")
-            return [first, *map(" ".__add__, others)]
+            return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
         try:
             text.encode("latin-1")
         except UnicodeEncodeError:
@@ -87,9 +92,20 @@ class ChunkEncoder:
             return [chunk]
         return (_DROPS_SPACE if self.drops_space else _KEEPS_SPACE).findall(chunk)
 
-    def _learn(self, new: Iterable[str]) -> None:
+    def _unknown(self, chunks: set[str]) -> set[str]:
+        """Those that must be encoded; what the older half still has moves to the newer one."""
+        chunks = chunks.difference(self.known)
+        again = {chunk for chunk in chunks if chunk in self.older}
+        self.known.update((chunk, self.older[chunk]) for chunk in again)
+        return chunks - again
+
+    def _learn(self, new: set[str]) -> None:
+        if not self.drops_space:
+            plain = list(filter(_ONE_SPACE.fullmatch, new))
+            self._learn_joined(plain, "")
+            new = new.difference(plain)
         pieces = {chunk: self._pieces(chunk) for chunk in new}
-        missing = {p for found in pieces.values() for p in found if p not in self.known}
+        missing = self._unknown({p for found in pieces.values() for p in found})
         words = [p for p in missing if p.isalpha() and self._is_latin(p)]
         if self.drops_space:
             self._learn_joined(words, " ")
@@ -98,8 +114,9 @@ class ChunkEncoder:
             spaced = [p for p in missing if p[0] == " " and p[1:].isalpha() and self._is_latin(p)]
             self._learn_joined(spaced, "")
             words += spaced
-        for piece in missing.difference(words):
-            self.known[piece] = np.array(self._ids(piece), "<u4").tobytes()
+        others = list(missing.difference(words))
+        for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[piece] = np.array(found.ids, "<u4").tobytes()
         for chunk, found in pieces.items():
             if len(found) != 1 or found[0] != chunk:
                 self.known[chunk] = b"".join([self.known[p] for p in found])
@@ -141,11 +158,9 @@ class ChunkEncoder:
         yield from self._encode_chunks(batch)
 
     def _encode_chunks(self, batch: list[list[str]]) -> Iterator[bytes]:
-        needed = set().union(*batch)
-        new = needed.difference(self.known)
-        if len(self.known) + len(new) > self.memory:
-            self.known.clear()
-            new = needed
+        if len(self.known) > self.memory // 2:
+            self.older, self.known = self.known, {}
+        new = self._unknown(set().union(*batch))
         if new:
             self._learn(new)
         for chunks in batch:
