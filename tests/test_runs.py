@@ -47,7 +47,8 @@ def test_weekly_runs_publish_their_outputs(spark, scratch):
     summary = runs.weekly_logistic_run(spark, base, scratch + "/snapshot", scratch + "/catalog").first()
     assert all(0 <= summary[name] <= 1 for name in METRIC_NAMES[:4])
     assert json.loads(spark.read.text(scratch + "/snapshot").first()[0])["values"] == [summary[name] for name in METRIC_NAMES]
-    assert spark.read.parquet(scratch + "/catalog").count() == jobs.valid_catalog(spark, base).count()
+    rows = lambda table: sorted(map(tuple, table.collect()), key=str)
+    assert rows(spark.read.parquet(scratch + "/catalog")) == rows(jobs.catalog_build_v2(spark, base))
     mine = runs.weekly_explicit_run(spark, base, document_path=scratch + "/list").collect()
     document = json.loads(spark.read.json(scratch + "/list").first()["document"])
     assert document["data"] == [[r["program_id"], r["pred_rating"]] for r in mine]

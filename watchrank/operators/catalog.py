@@ -27,6 +27,11 @@ def item_click_totals(watch_log: DataFrame, click_log: DataFrame) -> DataFrame:
     )
 
 
+def item_click_totals_of(pairs: DataFrame) -> DataFrame:
+    """The same totals from a table of ``features.pair_features_v2``, without reading the logs."""
+    return pairs.groupBy("program_id").agg(F.coalesce(F.sum("click_cnt"), F.lit(0)).cast("long").alias("click_total"))
+
+
 def item_audience_of(pairs: DataFrame) -> DataFrame:
     """Distinct subscribers per program, from a table of distinct pairs."""
     return pairs.groupBy("program_id").agg(F.count(F.lit(1)).alias("audience"))

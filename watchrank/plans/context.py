@@ -24,6 +24,7 @@ class RunContext:
     fraction: float = 0.25
     tables: TableSource | None = None
     shares: DataFrame | None = None
+    pairs: DataFrame | None = None
     _cache: dict = field(default_factory=dict)
 
     @property
@@ -45,7 +46,10 @@ class RunContext:
     def ratings(self) -> DataFrame:
         """Ratings of the run: cut at ``week`` (daily runs) or over all
         history (``week=None``, weekly runs). With ``shares``, a table of
-        ``features.weekly_shares``, the logs aren't read."""
+        ``features.weekly_shares``, or ``pairs``, one of ``features.pair_features_v2``,
+        the logs aren't read."""
+        if self.pairs is not None:
+            return self._memo("ratings", lambda: features.ratings_of(self.pairs, "use_tms_ratio"))
         if self.shares is not None:
             return self._memo("ratings", lambda: features.ratings_upto(self.shares, self.week))
         return self._memo("ratings", lambda: features.ratings(self.watch_log(), self.click_log(), self.week))

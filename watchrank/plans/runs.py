@@ -21,7 +21,7 @@ from watchrank.config import ensure_checkpoint_dir
 from watchrank.models.biased import fit_biased_mf
 from watchrank.models.factors import FactorModel, read_lists, save_model
 from watchrank.models.sgd import fit_logistic_mf, fit_warp_mf
-from watchrank.operators import catalog, metrics, recommend, split, users
+from watchrank.operators import catalog, features, metrics, recommend, split, users
 from watchrank.plans.context import RunContext
 from watchrank.sources import sinks, validate
 from watchrank.sources.tables import TableSource
@@ -127,11 +127,14 @@ def weekly_logistic_run(
     spark: SparkSession, base: str, snapshot_path: str | None = None, catalog_path: str | None = None,
 ) -> DataFrame:
     """Weekly run over all history: logistic model on rated pairs, six
-    metrics, enriched catalog and an overwritten metrics snapshot."""
-    ctx = RunContext(spark, base, None, "rated").materialize()
-    s = ctx.source
+    metrics, enriched catalog and an overwritten metrics snapshot. Ratings and
+    click totals come from one table of pairs, so each log is read once."""
+    s = TableSource(spark, base)
+    ensure_checkpoint_dir(spark)
+    pairs = features.pair_features_v2(s.watch_log(), s.click_log()).checkpoint()
+    ctx = RunContext(spark, base, None, "rated", pairs=pairs)
     subscribers = s.subscribers()
-    totals = catalog.item_click_totals(ctx.watch_log(), ctx.click_log())
+    totals = catalog.item_click_totals_of(pairs)
     catalog.catalog_build_v2(s.programs(), s.genre_overrides(), totals).write.mode("error").parquet(
         catalog_path or ctx.out_dir("catalog")
     )
