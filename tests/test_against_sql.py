@@ -5,7 +5,7 @@ import pytest
 
 from compare import assert_same_rows, duck
 from conftest import data_dir
-from watchrank.operators import catalog, features, matrix, metrics, recommend, split, users, viewing
+from watchrank.operators import catalog, features, matrix, metrics, newcomers, recommend, split, users, viewing
 from watchrank.plans import jobs
 from watchrank.sources import scans, validate
 
@@ -54,6 +54,7 @@ CASES = {
     "list_diversity": (jobs.list_diversity, metrics.LIST_DIVERSITY_SQL),
     "population_diversity": (jobs.population_diversity, metrics.POPULATION_DIVERSITY_SQL),
     "metric_summary": (jobs.metric_summary, metrics.METRIC_SUMMARY_SQL),
+    "first_lists": (jobs.first_lists, newcomers.FIRST_LISTS_SQL),
     "similar_programs": (jobs.similar_programs, viewing.SIMILAR_PROGRAMS_SQL),
     "click_conversion": (jobs.click_conversion, viewing.CLICK_CONVERSION_SQL),
     "holdout_split_by_time": (jobs.holdout_split_by_time, split.HOLDOUT_SPLIT_BY_TIME_SQL),

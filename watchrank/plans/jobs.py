@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from watchrank.models.factors import fixture_model, fixture_score_expr
 from watchrank.operators import catalog as cat
 from watchrank.operators import features as feat
-from watchrank.operators import matrix, metrics, recommend, split, users, viewing
+from watchrank.operators import matrix, metrics, newcomers, recommend, split, users, viewing
 from watchrank.plans.context import RunContext
 from watchrank.sources import scans, validate
 from watchrank.sources.tables import TableSource
@@ -450,6 +450,12 @@ def ratings_upsert(spark: SparkSession, base: str, table_path: str | None = None
     return upsert_ratings(s.watch_log(), s.click_log(), path, window_days)
 
 
+def first_lists(spark: SparkSession, base: str) -> DataFrame:
+    """What to offer subscribers who have watched nothing yet."""
+    s = TableSource(spark, base)
+    return newcomers.first_lists(s.watch_log(), s.subscribers())
+
+
 def approx_item_audience(spark: SparkSession, base: str, week: int = 40) -> DataFrame:
     from watchrank.operators.approx import approx_item_audience as estimate
 
