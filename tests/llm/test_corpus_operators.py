@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -169,6 +170,34 @@ def test_near_duplicates(docs, empty, rows):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_fingerprints_by_brute_force(docs, rows):
+    """A bit is set if it is set in more than half the hashes of all three-word shingles."""
+    found = {r["doc_id"]: r["fingerprint"] for r in simhash.near_duplicates(docs).collect()}
+    for i, text, *_ in rows:
+        words = WORD.findall(re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
+        shingles = [" ".join(words[j:j + 3]) for j in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(x.encode(), seed=42) for x in shingles]
+        assert found[i] == f"{sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)):016x}"
+
+
+def test_targets_by_resharing_step_by_step(spark):
+    """What sources above three times their size can't take goes to the others by weight, until none is above."""
+    sizes = {"a": 10, "b": 4000, "c": 300, "d": 70, None: 900}
+    weight = dict(zip(sizes, (5, 2, 1, 5, 2)))
+    want, free = {}, set(sizes)
+    while True:
+        rest = sum(sizes.values()) - sum(want.values())
+        shares = {s: rest * weight[s] / sum(weight[x] for x in free) for s in free}
+        above = {s for s in free if shares[s] > 3 * sizes[s]}
+        if not above:
+            break
+        want |= {s: 3 * sizes[s] for s in above}
+        free -= above
+    table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    found = {r["source"]: r["target"] for r in mixing.source_targets(table, (5, 2, 1), 3.0).collect()}
+    assert found == pytest.approx(want | shares)
+
+
 def test_texts_without_an_id_of_their_own_stay(spark):
     a, b, c, d, e = (prose(100) for _ in range(5))
     docs = spark.createDataFrame([(None, a), (None, b), (None, b), (None, c), (7, c), (8, d), (8, e), (9, e)], "doc_id long, text string")
