@@ -1,18 +1,23 @@
 """Exact top-k search by inner product with a cover tree over queries and data.
 
-The tree's nodes are balls: centres whose radii halve from level to level. It is
-laid over a bounded sample, then every vector joins its nearest leaf, and the
-nodes' covering radii grow to hold all of them. The search walks pairs of nodes,
-one of queries and one of data, from the root down. No vector of a data node can
-score higher with a query of a query node than the centres' product and the two
-radii allow; if that is less than the worst kth score in the query node, the pair
-is left out. The pairs of leaves that remain are joined in blocks.
+The tree is a row of nets over a bounded sample: each net's centres stand apart by
+more than a radius that halves from net to net, and each centre hangs under the
+nearest one of the net before. The last net holds every sampled vector; each is a
+leaf, and every vector of the table joins its nearest one. The nodes' covering
+radii grow to hold all of them.
+
+Queries are searched in groups of neighbouring leaves. A group walks down both trees at
+once, from the root pair on. No vector of a data node can score higher with a query
+of a query node than the centres' product and the two radii allow; if that is less
+than the worst kth score in the query node, the pair and all below it are left out.
+Each query has its kth score from the most promising leaf before the walk begins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,83 +26,84 @@ from pyspark.sql import functions as F
 
 from watchrank.llm.common import written
 
+SLACK = 1e-6  # for rounding of distances and products
+
 
 @dataclass
-class Node:
-    centre: int  # its number in the sample
-    children: list["Node"] = field(default_factory=list)
-    leaf: int = -1
-    radius: float = -1.0  # covers the node's vectors; -1: none
-    query_radius: float = -1.0
-    worst: float = np.inf  # lowest kth score that any of its queries has for sure
-
-
-def cover_tree(sample: np.ndarray, leaves: int) -> tuple[Node, list[int]]:
-    """The root, and the leaves' centres. Level by level, centres stand apart by
-    more than a radius that halves, and each hangs under a centre that covers it."""
-    root = Node(0)
-    level, covers = [root], [np.arange(len(sample))]
-    reach = float(np.linalg.norm(sample - sample[0], axis=1).max())
-    while reach > 1e-9:
+class Net:
+    """One level of the tree: `centres` are numbers of sampled vectors, `parents` places in the net above."""
+    centres: np.ndarray
+    parents: np.ndarray
+
+
+def cover_tree(sample: np.ndarray) -> list[Net]:
+    """Nets from the root to the leaves; a net contains the one before."""
+    centres = [0]
+    nets = [Net(np.array([0]), np.array([0]))]
+    near = np.linalg.norm(sample - sample[0], axis=1)
+    reach = float(near.max())
+    while near.max() > 0:
         reach /= 2
-        below: list[Node] = []
-        held: list[np.ndarray] = []
-        for node, members in zip(level, covers):
-            children, left = [], members
-            while len(left):
-                centre = node.centre if not children and node.centre in left else int(left[0])
-                near = np.linalg.norm(sample[left] - sample[centre], axis=1) <= reach
-                children.append(Node(centre))
-                held.append(left[near])
-                left = left[~near]
-            below += children
-            node.children = children
-            if len(below) > leaves:
-                break
-        if len(below) > leaves:
-            for node in level:
-                node.children = []
-            break
-        level, covers = below, held
-    for number, node in enumerate(level):
-        node.leaf = number
-    return root, [node.centre for node in level]
-
-
-def leaf_pairs(root: Node, centres: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs (query leaf, data leaf) that may hold one of a query's best scores."""
-    norms = np.linalg.norm(centres, axis=1)
-    pairs, waiting = [], [(root, root)]
-    while waiting:
-        q, x = waiting.pop()
-        if q.query_radius < 0 or x.radius < 0:
-            continue
-        most = (centres[q.centre] @ centres[x.centre] + q.query_radius * norms[x.centre] + x.radius * norms[q.centre]
-                + q.query_radius * x.radius)
-        if most + 1e-6 * (1 + abs(most)) < q.worst:
-            continue
-        if q.leaf >= 0 and x.leaf >= 0:
-            pairs.append((q.leaf, x.leaf))
-        elif x.leaf >= 0 or (q.leaf < 0 and q.query_radius >= x.radius):
-            waiting += [(child, x) for child in q.children]
-        else:
-            waiting += [(q, child) for child in x.children]
-    return pairs
-
-
-def _grow(node: Node, centres: np.ndarray, stats: dict[int, tuple]) -> None:
-    """Covering radii and worst kth scores, from the leaves up."""
-    if node.leaf >= 0:
-        node.radius, node.query_radius, node.worst = stats.get(node.leaf, (-1.0, -1.0, np.inf))
-        return
-    for child in node.children:
-        _grow(child, centres, stats)
-        apart = float(np.linalg.norm(centres[node.centre] - centres[child.centre]))
-        node.worst = min(node.worst, child.worst)
-        if child.radius >= 0:
-            node.radius = max(node.radius, apart + child.radius)
-        if child.query_radius >= 0:
-            node.query_radius = max(node.query_radius, apart + child.query_radius)
+        above = len(centres)
+        while near.max() > reach:
+            centres.append(int(near.argmax()))
+            near = np.minimum(near, np.linalg.norm(sample - sample[centres[-1]], axis=1))
+        if len(centres) > above:
+            parents = [*range(above), *(int(np.linalg.norm(sample[centres[:above]] - sample[c], axis=1).argmin()) for c in centres[above:])]
+            nets.append(Net(np.array(centres), np.array(parents)))
+    return nets
+
+
+def radii(nets: list[Net], sample: np.ndarray, of_leaves: np.ndarray) -> list[np.ndarray]:
+    """Covering radii of all nodes, from those of the leaves; minus infinity: nothing to cover."""
+    found = [of_leaves]
+    for above, net in zip(nets[-2::-1], nets[:0:-1]):
+        apart = np.linalg.norm(sample[net.centres] - sample[above.centres[net.parents]], axis=1)
+        wide = np.full(len(above.centres), -np.inf)
+        np.maximum.at(wide, net.parents, apart + found[0])
+        found.insert(0, wide)
+    return found
+
+
+def _with_children(nodes: np.ndarray, others: np.ndarray, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (node, other) with each node replaced by its children."""
+    order, counts = np.argsort(parents, kind="stable"), np.bincount(parents, minlength=nodes.max(initial=0) + 1)
+    times = counts[nodes]
+    inside = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    return order[np.repeat((np.cumsum(counts) - counts)[nodes], times) + inside], np.repeat(others, times)
+
+
+def leaves_to_search(nets: list[Net], sample: np.ndarray, data: list[np.ndarray], leaf: np.ndarray, distance: np.ndarray,
+                     floor: np.ndarray) -> np.ndarray:
+    """Data leaves that may hold one of the best scores of a group of queries.
+
+    `data` has the data nodes' radii; each query has a leaf, its distance from it, and a kth score that is sure.
+    """
+    wide = np.full(len(nets[-1].centres), -np.inf)
+    np.maximum.at(wide, leaf, distance)
+    asking = radii(nets, sample, wide)
+    worst = [np.full(len(wide), np.inf)]
+    np.minimum.at(worst[0], leaf, floor)
+    for above, net in zip(nets[-2::-1], nets[:0:-1]):
+        least = np.full(len(above.centres), np.inf)
+        np.minimum.at(least, net.parents, worst[0])
+        worst.insert(0, least)
+    q = x = np.zeros(1, np.int64)
+    for depth, net in enumerate(nets):
+        if depth:
+            q, x = _with_children(q, x, net.parents)
+            held = asking[depth][q] >= 0
+            x, q = _with_children(x[held], q[held], net.parents)
+        held = (asking[depth][q] >= 0) & (data[depth][x] >= 0)
+        q, x = q[held], x[held]
+        own, places = np.unique(q, return_inverse=True)
+        centres = sample[net.centres]
+        norms = np.linalg.norm(centres, axis=1)
+        a, b = asking[depth][q], data[depth][x]
+        most = (centres[own] @ centres.T)[places, x] + a * norms[x] + b * norms[q] + a * b
+        held = most + SLACK * (1 + np.abs(most)) >= worst[depth][q]
+        q, x = q[held], x[held]
+    return np.unique(x)
 
 
 def _stack(column: pa.Array, size: int) -> np.ndarray:
@@ -116,98 +122,162 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a @ b.T).astype(np.int64)
 
 
-def top_k(vectors: DataFrame, is_query: Column, k: int = 20, sample_rows: int = 2000, leaves: int = 64,
-          block: int = 500) -> DataFrame:
+class Best:
+    """The best scores of a group of queries so far; each kth one raises what the next must reach."""
+
+    def __init__(self, ids: np.ndarray, floors: np.ndarray, codes: np.ndarray, k: int):
+        self.ids, self.floors, self.codes, self.k = ids, floors.copy(), codes, k
+        self.row = self.found = self.score = np.zeros(0, np.int64)
+
+    def compare(self, ids: np.ndarray, codes: np.ndarray) -> None:
+        scores = _products(self.codes, codes)
+        row, column = np.nonzero((scores >= self.floors[:, None]) & (self.ids[:, None] != ids))
+        row, found, score = (np.concatenate(pair) for pair in (
+            (self.row, row), (self.found, ids[column]), (self.score, scores[row, column])))
+        order = np.lexsort((found, -score, row))
+        row, found, score = row[order], found[order], score[order]
+        rank = np.arange(len(row)) - np.searchsorted(row, row)
+        last = rank == self.k - 1
+        self.floors[row[last]] = np.maximum(self.floors[row[last]], score[last])
+        self.row, self.found, self.score = row[rank < self.k], found[rank < self.k], score[rank < self.k]
+
+    def rows(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(self.ids[self.row]), pa.array(self.found), pa.array(self.score)],
+                                          names=["query_id", "vec_id", "score"])
+
+
+def _compared(asked: DataFrame, blocks: DataFrame, k: int, size: int, held_groups: int = 16) -> DataFrame:
+    """query_id, vec_id and score: the best of each query in every task that meets some of its leaves.
+
+    `asked` has rows of packed queries, each with a `leaf` and `part` of `blocks` to search.
+    """
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[bytes, Best] = {}
+        for batch in batches:
+            for n in range(batch.num_rows):
+                query_ids, floors, queries, ids, codes = (batch.column(i)[n].as_py() for i in range(5))
+                if query_ids not in held:
+                    if len(held) == held_groups:
+                        yield held.pop(next(iter(held))).rows()
+                    held[query_ids] = Best(np.frombuffer(query_ids, np.int64), np.frombuffer(floors), np.frombuffer(queries).reshape(-1, size), k)
+                held[query_ids].compare(np.frombuffer(ids, np.int64), np.frombuffer(codes).reshape(-1, size))
+        for best in held.values():
+            yield best.rows()
+
+    return asked.select("leaf", "part", F.col("ids").alias("query_ids"), F.col("floors").alias("query_floors"), F.col("codes").alias("query_codes")).join(
+        blocks.select("leaf", "part", "ids", "codes"), ["leaf", "part"]).select(
+        "query_ids", "query_floors", "query_codes", "ids", "codes").mapInArrow(work, "query_id long, vec_id long, score long")
+
+
+def top_k(vectors: DataFrame, is_query: Column, k: int = 20, most_leaves: int = 2048, block: int = 4000, group: int = 1000) -> DataFrame:
     """Each query's `k` highest inner products: query_id, rank (from 1), vec_id, score.
 
     `vectors` has vec_id and codes (an array of whole numbers); every row is
     searched but those with the query's own vec_id. Ties go to the smaller vec_id.
-    Repeated rows count once. `sample_rows` vectors shape the tree and give each
-    query a first bound; they don't affect the result.
+    Repeated rows count once. The tree has as many leaves as the square root of the number of
+    vectors, up to `most_leaves`; a leaf with more than `block` vectors is searched in
+    parts. Queries go in groups of about `group`. None of these affects the result.
     """
     data = written(vectors.select("vec_id", "codes", F.coalesce(is_query, F.lit(False)).alias("is_query")).distinct(), "vectors")
-    sampled = data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vec_id", "codes").collect()
-    size = data.agg(F.max(F.size("codes"))).first()[0] or 1
-    sample, sample_ids = np.zeros((max(1, len(sampled)), size)), np.full(max(1, len(sampled)), -1, np.int64)
+    spark = vectors.sparkSession
+    whole = data.agg(F.count("*").alias("rows"), F.max(F.size("codes")).alias("size")).first()
+    if not whole["rows"] or whole["size"] < 1:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    size = whole["size"]
+    sampled = data.orderBy(F.xxhash64("vec_id", "codes")).limit(min(most_leaves, isqrt(whole["rows"]) + 1)).select("codes").collect()
+    sample = np.zeros((len(sampled), size))
     for row, r in enumerate(sampled):
-        sample[row, :len(r["codes"])], sample_ids[row] = r["codes"], r["vec_id"]
-    root, centres = cover_tree(sample, leaves)
+        sample[row, :len(r["codes"])] = r["codes"]
+    nets = cover_tree(sample)
+    balls = sample[nets[-1].centres]
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ball = sample[centres]
-        for batch in batches:
-            own, query = _stack(batch.column(1), size), batch.column(2).to_numpy(zero_copy_only=False)
-            far = np.sqrt(np.maximum(0, (own ** 2).sum(1)[:, None] - 2 * own @ ball.T + (ball ** 2).sum(1)))
-            leaf = far.argmin(1)
-            floor = np.full(len(own), np.nan)
-            if query.any() and len(sample) > k:
-                scores = _products(own[query], sample).astype(float)
-                scores[sample_ids == batch.column(0).to_numpy()[query][:, None]] = -np.inf
-                floor[query] = np.partition(scores, len(sample) - k, axis=1)[:, len(sample) - k]
-            floor[np.isnan(floor) & query] = -np.inf
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf.astype(np.int32)), pa.array(far[np.arange(len(own)), leaf]),
-                                              pa.array(floor)], names=["vec_id", "codes", "is_query", "leaf", "distance", "floor"])
-
-    placed = written(data.mapInArrow(assign, "vec_id long, codes array<long>, is_query boolean, leaf int, distance double, floor double"), "placed")
-    rows = placed.groupBy("leaf").agg(F.count("*").alias("rows"), F.max("distance").alias("radius"), F.count_if("is_query").alias("queries"),
-                                      F.max(F.when(F.col("is_query"), F.col("distance"))).alias("query_radius"),
-                                      F.min(F.when(F.col("is_query"), F.col("floor"))).alias("worst")).collect()
-    slack = 1e-6  # for rounding of the distances
-    _grow(root, sample, {r["leaf"]: (r["radius"] + slack, -1.0 if r["query_radius"] is None else r["query_radius"] + slack,
-                                     np.inf if r["worst"] is None else r["worst"]) for r in rows})
-    spark = vectors.sparkSession
-    pairs = spark.createDataFrame(leaf_pairs(root, sample) or [(-1, -1)], "query_leaf int, leaf int")
-    parts = F.create_map(*[F.lit(x) for r in rows for x in (r["leaf"], -(-r["rows"] // block))]) if rows else F.create_map(F.lit(0), F.lit(1))
-    part = F.pmod(F.xxhash64("vec_id"), parts[F.col("leaf")]).cast("int")
-    blocks = written(_blocks(placed.withColumn("part", part), size), "blocks")
-    asked = written(_blocks(placed.where("is_query").withColumn("part", part % F.lit(max(1, max([r["queries"] for r in rows], default=0) // block))), size), "query-blocks")
-    joined = asked.select(F.col("leaf").alias("query_leaf"), F.col("ids").alias("query_ids"), F.col("floors").alias("query_floors"),
-                          F.col("codes").alias("query_codes")).join(F.broadcast(pairs), "query_leaf").join(
-        blocks.select("leaf", "ids", "codes"), "leaf")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for query_ids, floors, queries, ids, codes in zip(*(c.to_pylist() for c in batch.columns)):
-                query_ids, floors, ids = np.frombuffer(query_ids, np.int64), np.frombuffer(floors), np.frombuffer(ids, np.int64)
-                scores = _products(np.frombuffer(queries).reshape(-1, size), np.frombuffer(codes).reshape(-1, size))
-                fits = (scores >= floors[:, None]) & (query_ids[:, None] != ids)
-                for row in np.flatnonzero(fits.sum(1) > k):  # of one block, no more than k can be among the best
-                    at = np.flatnonzero(fits[row])
-                    fits[row, at[np.lexsort((ids[at], -scores[row, at]))[k:]]] = False
-                row, column = np.nonzero(fits)
-                yield pa.RecordBatch.from_arrays([pa.array(query_ids[row]), pa.array(ids[column]), pa.array(scores[row, column])],
-                                                 names=["query_id", "vec_id", "score"])
-
-    found = joined.select("query_ids", "query_floors", "query_codes", "ids", "codes").repartition(
-        int(spark.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(compare, "query_id long, vec_id long, score long")
+            own = _stack(batch.column(1), size)
+            products = own @ balls.T
+            leaf = ((balls ** 2).sum(1) - 2 * products).argmin(1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(leaf.astype(np.int32)), pa.array(np.linalg.norm(own - balls[leaf], axis=1) + SLACK),
+                 pa.array(products.argmax(1).astype(np.int32))], names=["vec_id", "codes", "is_query", "leaf", "distance", "promising"])
+
+    placed = written(data.mapInArrow(assign, "vec_id long, codes array<long>, is_query boolean, leaf int, distance double, promising int"), "placed")
+    stats = placed.groupBy("leaf").agg(F.count("*").alias("rows"), F.max("distance").alias("radius"), F.count_if("is_query").alias("queries")).collect()
+    count = len(balls)
+    wide, parts, asking = np.full(count, -np.inf), np.ones(count, np.int64), np.zeros(count, np.int64)
+    for r in stats:
+        wide[r["leaf"]], parts[r["leaf"]], asking[r["leaf"]] = r["radius"], -(-r["rows"] // block), r["queries"]
+    data_radii = radii(nets, sample, wide)
+    # leaves in the tree's order, so that a group's queries are neighbours
+    order = np.zeros(1, np.int64)
+    for net in nets[1:]:
+        order = _with_children(order, order, net.parents)[0]
+    before = np.zeros(count, np.int64)
+    before[order] = np.cumsum(asking[order]) - asking[order]
+
+    parts_of = spark.createDataFrame([(i, int(p), int(before[i] // group), int(-(-asking[i] // group))) for i, p in enumerate(parts)],
+                                     "leaf int, parts int, first_group int, groups int")
+    located = placed.join(F.broadcast(parts_of), "leaf")  # a row for each leaf, so `most_leaves` at most
+    blocks = written(_blocks(located.withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int")).withColumn("floor", F.lit(0.0)), size), "blocks")
+
+    # a first kth score for each query, from the leaf whose centre scores highest with it
+    queries = placed.where("is_query")
+    first = _blocks(queries.select("vec_id", "codes", "distance", F.lit(-np.inf).alias("floor"), F.col("promising").alias("leaf"),
+                                   F.pmod(F.xxhash64("vec_id"), F.lit(16)).cast("int").alias("part")), size)
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    tried = _compared(first.drop("part").join(F.broadcast(parts_of), "leaf").select("*", every_part), blocks, k, size)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    floors = tried.withColumn("rank", F.row_number().over(best)).where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("floor"))
+
+    grouped = located.where("is_query").join(floors, F.col("vec_id") == F.col("query_id"), "left").select(
+        "vec_id", "codes", "distance", "leaf", F.coalesce("floor", F.lit(-np.inf)).alias("floor"),
+        (F.col("first_group") + F.pmod(F.xxhash64("vec_id"), F.greatest("groups", F.lit(1)))).cast("int").alias("part"))
+    asked = _blocks(grouped, size, by_leaf=False)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for n in range(batch.num_rows):
+                row = {name: batch.column(name)[n].as_py() for name in ("leaves", "distances", "floors")}
+                found = leaves_to_search(nets, sample, data_radii, np.frombuffer(row["leaves"], np.int64), np.frombuffer(row["distances"]),
+                                         np.frombuffer(row["floors"]))
+                yield pa.RecordBatch.from_arrays([*(batch.column(name).slice(n, 1) for name in ("ids", "floors", "codes")),
+                                                  pa.array([found.astype(np.int32)], pa.list_(pa.int32()))], names=["ids", "floors", "codes", "found"])
 
+    searched = written(asked.mapInArrow(walk, "ids binary, floors binary, codes binary, found array<int>"), "searched").select(
+        "ids", "floors", "codes", F.explode("found").alias("leaf")).join(F.broadcast(parts_of), "leaf").select("ids", "floors", "codes", "leaf", every_part)
+    return _compared(searched, blocks, k, size).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "vec_id", "score")
+
+
+def _blocks(placed: DataFrame, size: int, by_leaf: bool = True) -> DataFrame:
+    """Rows of one leaf and part, or of one part of any leaves, as one row of packed numbers."""
+    key = F.col("leaf") if by_leaf else F.lit(-1)
+
+    def pack(leaf: int, part: int, pieces: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        names = ["ids", "leaves", "distances", "floors", "codes"]
+        return pa.RecordBatch.from_pylist(
+            [{"leaf": leaf, "part": part} | {name: np.concatenate(column).tobytes() for name, column in zip(names, zip(*pieces))}],
+            schema=pa.schema([("leaf", pa.int32()), ("part", pa.int32()), *((name, pa.binary()) for name in names)]))
 
-def _blocks(placed: DataFrame, size: int) -> DataFrame:
-    """Rows of one leaf and part as one row of packed numbers."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[int, int], list[tuple[np.ndarray, ...]]] = {}
+        open_key, pieces = None, []
         for batch in batches:
-            leaf, part, ids, floors = (batch.column(i).to_numpy() for i in range(4))
-            codes = _stack(batch.column(4), size)
-            for key in sorted(set(zip(leaf.tolist(), part.tolist()))):
-                rows = (leaf == key[0]) & (part == key[1])
-                held.setdefault(key, []).append((ids[rows], floors[rows], codes[rows]))
-            for key in list(held)[:-1]:  # sorted input: only the last block may go on
-                yield pack(key, held.pop(key))
-        for key in list(held):
-            yield pack(key, held.pop(key))
-
-    def pack(key: tuple[int, int], pieces: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([{"leaf": key[0], "ids": np.concatenate([p[0] for p in pieces]).tobytes(),
-                                            "floors": np.concatenate([p[1] for p in pieces]).tobytes(),
-                                            "codes": np.concatenate([p[2] for p in pieces]).tobytes()}],
-                                          schema=pa.schema({"leaf": pa.int32(), "ids": pa.binary(), "floors": pa.binary(), "codes": pa.binary()}))
-
-    return placed.select("leaf", "part", "vec_id", F.coalesce("floor", F.lit(0.0)).alias("floor"), "codes").repartition(
-        "leaf", "part").sortWithinPartitions(
-        "leaf", "part").mapInArrow(work, "leaf int, ids binary, floors binary, codes binary")
+            keys, columns = np.stack([batch.column(i).to_numpy() for i in (0, 1)]), [batch.column(i).to_numpy() for i in range(2, 6)]
+            columns.append(_stack(batch.column(6), size))
+            bounds = [0, *(np.flatnonzero((np.diff(keys) != 0).any(0)) + 1).tolist(), batch.num_rows]
+            for a, b in zip(bounds, bounds[1:]):
+                if a == b:
+                    continue
+                if open_key is not None and open_key != tuple(keys[:, a].tolist()):
+                    yield pack(*open_key, pieces)
+                    pieces = []
+                open_key = tuple(keys[:, a].tolist())
+                pieces.append(tuple(c[a:b] for c in columns))
+        if open_key is not None:
+            yield pack(*open_key, pieces)
+
+    return placed.select(key.cast("int").alias("key"), "part", "vec_id", F.col("leaf").cast("long").alias("leaf"), "distance", "floor", "codes").repartition(
+        "key", "part").sortWithinPartitions("key", "part").mapInArrow(
+        work, "leaf int, part int, ids binary, leaves binary, distances binary, floors binary, codes binary")
 
 
 def nearest_vectors(embeddings: DataFrame, every: int = 20, k: int = 20, scale: int = 64) -> DataFrame:
