@@ -8,8 +8,9 @@ best predecessor of each, and gaps cost. A chain shows where to align the two
 texts word by word; what agrees well over enough words is a shared passage.
 
 The first document with a seed needn't have the passage around it. So where all
-seeds of a stretch are repeated, each run of as many words as a passage needs is
-a key as well, joined to the first document that has the whole run.
+seeds of a stretch stand in earlier documents, but no passage found so far covers it,
+there are two more kinds of keys, each joined to the first document that has it: each run
+of as many words as a passage needs, and each two seeds that stand near one another.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from watchrank.llm.common import written
 
 WORDS = 5  # in a seed
 WINDOW = 16  # neighbours among which a seed is the smallest
+NEXT = 3  # seeds after one that make pairs with it
 MARGIN = 512  # bytes around a chain in which its passage may end
 REACH = 24  # words over which an alignment looks for the next agreement
 
@@ -124,18 +126,56 @@ def runs_of(text: bytes, stretches: list[tuple[int, int]], size: int) -> tuple[n
     return hashes.view(np.int64), starts[nth], stops[nth + size - 1], nth
 
 
-def whole_runs(docs: DataFrame, repeated: DataFrame, size: int) -> DataFrame:
-    """Runs of `size` words that stand in an earlier document as well, each with the first that has it.
+def in_stretches(found: DataFrame) -> DataFrame:
+    """`found` with first and end: between which words its stretch lies.
 
-    `repeated` has doc_id and nth of the seeds that several documents have. Seeds are at most
-    `WINDOW` words apart, so a wider gap between repeated ones means that no shared run spans it.
+    Seeds are at most `WINDOW` words apart, so where a wider gap is between those of `found`, no
+    run of words that holds no other seeds can span it.
     """
     in_order = Window.partitionBy("doc_id").orderBy("nth")
     apart = (F.col("nth") - F.lag("nth").over(in_order) > WINDOW).cast("int")
-    stretches = repeated.select("doc_id", "nth", F.coalesce(apart, F.lit(0)).alias("apart")).withColumn(
-        "stretch", F.sum("apart").over(in_order)).groupBy("doc_id", "stretch").agg(
-        (F.min("nth") - WINDOW + 1).alias("first"), (F.max("nth") + WORDS + WINDOW - 1).alias("end")).where(
-        F.col("end") - F.col("first") >= size).groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("first", "end")).alias("stretches"))
+    stretch = Window.partitionBy("doc_id", "stretch")
+    return found.withColumn("apart", F.coalesce(apart, F.lit(0))).withColumn("stretch", F.sum("apart").over(in_order)).withColumn(
+        "first", F.greatest(F.min("nth").over(stretch) - WINDOW + 1, F.lit(0))).withColumn(
+        "end", F.max("nth").over(stretch) + WORDS + WINDOW - 1).drop("apart", "stretch")
+
+
+def open_seeds(held: DataFrame, passages: DataFrame, size: int) -> DataFrame:
+    """Seeds around which a run of `size` words may stand in an earlier document, though no passage holds it.
+
+    `held` has the seeds that an earlier document has as well, and `passages` the
+    words (first_word, end_word) of those found so far.
+    """
+    known = passages.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("first_word", "end_word")).alias("known"))
+    begin, end = F.greatest("first", F.col("nth") + WORDS - size), F.least("end", F.col("nth") + size)
+    covered = F.exists("known", lambda p: (p["first_word"] <= begin) & (p["end_word"] >= end))
+    return in_stretches(held.select("seed", "doc_id", "nth")).where(F.col("end") - F.col("first") >= size).join(
+        known, F.col("doc_id") == F.col("id"), "left").where(~F.coalesce(covered, F.lit(False))).select("seed").distinct()
+
+
+def seed_pairs(repeated: DataFrame) -> DataFrame:
+    """Each seed with each of the next `NEXT`, so that a changed word between them does no harm, joined to the first document that has both.
+
+    Left out are pairs whose seeds both have that first holder already.
+    """
+    in_order = Window.partitionBy("doc_id").orderBy("nth")
+    following = F.array(*[F.struct(*[F.lead(c, n).over(in_order).alias(c) for c in ("seed", "nth", "other")]) for n in range(1, NEXT + 1)])
+    pairs = written(repeated.withColumn("following", following).select("doc_id", "at", "nth", "other", "seed", F.explode("following").alias("next")).where(
+        F.col("next.nth") - F.col("nth") <= NEXT * WINDOW).select(
+        "doc_id", "at", "nth", "other", F.col("next.other").alias("next_other"), F.xxhash64("seed", "next.seed").alias("pair")), "seed-pairs")
+    firsts = pairs.groupBy("pair").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where(
+        "first.doc_id < last").select("pair", F.col("first.doc_id").alias("holder"), F.col("first.at").alias("other_at"))
+    return pairs.join(firsts, "pair").where("doc_id > holder and not (other = holder and next_other = holder)").select(
+        "doc_id", F.col("holder").alias("other"), "at", "nth", "other_at")
+
+
+def whole_runs(docs: DataFrame, repeated: DataFrame, size: int) -> DataFrame:
+    """Runs of `size` words that stand in an earlier document as well, each with the first that has it.
+
+    `repeated` has doc_id and nth of the seeds that such runs may hold.
+    """
+    stretches = in_stretches(repeated).select("doc_id", "first", "end").distinct().where(F.col("end") - F.col("first") >= size).groupBy(
+        F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("first", "end")).alias("stretches"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,7 +251,7 @@ def chains(matches: DataFrame, least_words: int) -> DataFrame:
         for found in chain(at, other):
             first, last = found[0], found[-1]
             if nth[last] - nth[first] + slack >= least_words:
-                yield rows["doc_id"][a], rows["other"][a], int(at[first]), int(at[last]), int(other[first]), int(other[last])
+                yield rows["doc_id"][a], rows["other"][a], int(at[first]), int(at[last]), int(other[first]), int(other[last]), int(nth[first])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
@@ -226,12 +266,12 @@ def chains(matches: DataFrame, least_words: int) -> DataFrame:
             bounds = [0, *new.tolist(), *([table.num_rows] if batch is None else [])]
             found = [row for a, b in zip(bounds, bounds[1:]) for row in of_pair(rows, a, b)]
             rest = table.slice(bounds[-1])
-            columns = list(zip(*found)) or [[]] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.int32()] * 4)],
-                                             names=["doc_id", "other", "at", "until", "other_at", "other_until"])
+            columns = list(zip(*found)) or [[]] * 7
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.int32()] * 5)],
+                                             names=["doc_id", "other", "at", "until", "other_at", "other_until", "nth"])
 
     return matches.repartition("doc_id").sortWithinPartitions("doc_id", "other", "at", "other_at").mapInArrow(
-        work, "doc_id long, other long, at int, until int, other_at int, other_until int")
+        work, "doc_id long, other long, at int, until int, other_at int, other_until int, nth int")
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -306,6 +346,39 @@ def align(a: bytes, b: bytes, at: int, other_at: int, least_words: int, similari
     return found
 
 
+def aligned_passages(docs: DataFrame, chained: DataFrame, least_words: int, similarity: float) -> DataFrame:
+    """Passages that the texts share around each chain, with their place in bytes (start, end) and in words (first_word, end_word).
+
+    One that reaches the end of its text has no end in words.
+    """
+    chained = written(chained.withColumn("chain", F.monotonically_increasing_id()), "chains")
+    wanted = written(chained.select("chain", F.lit(0).alias("side"), F.col("doc_id").alias("id"), "at", "until", "nth").union(
+        chained.select("chain", F.lit(1), "other", "other_at", "other_until", "nth")), "slices")
+    begin = F.greatest(F.col("at") - MARGIN, F.lit(0))
+    cut = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text")).join(wanted, "id").select(
+        "chain", "side", "id", begin.alias("begin"), (F.col("at") - begin).alias("inside"), "nth",
+        (F.octet_length("text") > F.col("until") + MARGIN).alias("goes_on"),
+        F.substring(F.col("text"), begin + 1, F.col("until") - begin + MARGIN).alias("bytes"))
+    side = F.struct("id", "begin", "inside", "nth", "goes_on", "bytes")
+    pairs = cut.groupBy("chain").agg(F.max(F.when(F.col("side") == 0, side)).alias("a"), F.max(F.when(F.col("side") == 1, side)).alias("b"))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, begin, at, nth, goes_on, a, other, other_at, b in zip(*(c.to_pylist() for c in batch.columns)):
+                for start, end, _, count, alike in align(a, b, at, other_at, least_words, similarity, (begin > 0, goes_on)):
+                    first = nth - len(a[start:at].split()) + len(a[at:start].split())
+                    last = first + count if goes_on or a[end:].strip() else 2**31 - 1
+                    rows.append((doc, begin + start, begin + end, count, alike, other, first, last))
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int32(), pa.int32()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 8, kinds)],
+                                             names=["doc_id", "start", "end", "n_words", "similarity", "source_doc_id", "first_word", "end_word"])
+
+    return written(pairs.select("a.id", "a.begin", "a.inside", "a.nth", "a.goes_on", "a.bytes", F.col("b.id").alias("other"),
+                                F.col("b.inside").alias("other_at"), F.col("b.bytes").alias("other_bytes")).mapInArrow(
+        work, "doc_id long, start long, end long, n_words long, similarity double, source_doc_id long, first_word int, end_word int"), "aligned")
+
+
 def shared_passages(docs: DataFrame, least_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of a document that stand in one with a smaller doc_id as well.
 
@@ -315,45 +388,29 @@ def shared_passages(docs: DataFrame, least_words: int = 50, similarity: float =
     earlier document has word for word is inside such a row; runs that follow one
     another in the document and have the same source make one passage, even if
     they stand apart in the source. Whole texts count, and null or short ones have
-    no passages. Rows without doc_id take no part; rows that share a
+    no passages. The ids are whole numbers. Rows without doc_id take no part; rows that share a
     doc_id aren't compared with one another.
     """
     found = written(seeds(docs), "seeds")
-    firsts = written(found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where(
-        "first.doc_id < last").select("seed", F.col("first.doc_id").alias("other"), F.col("first.at").alias("other_at")), "first-holders")
-    whole = written(whole_runs(docs, found.join(firsts.select("seed"), "seed").select("doc_id", "nth"), least_words), "whole-runs")
-    matches = found.join(firsts, "seed").where("doc_id > other").select("doc_id", "other", "at", "nth", "other_at").union(
-        whole.where(F.col("nth") % 8 == 0).select("doc_id", "other", "at", "nth", "other_at"))
-    chained = written(chains(matches, least_words).withColumn("chain", F.monotonically_increasing_id()), "chains")
-    wanted = written(chained.select("chain", F.lit(0).alias("side"), F.col("doc_id").alias("id"), "at", "until").union(
-        chained.select("chain", F.lit(1), "other", "other_at", "other_until")), "slices")
-    begin = F.greatest(F.col("at") - MARGIN, F.lit(0))
-    cut = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text")).join(wanted, "id").select(
-        "chain", "side", "id", begin.alias("begin"), (F.col("at") - begin).alias("inside"),
-        (F.octet_length("text") > F.col("until") + MARGIN).alias("goes_on"),
-        F.substring(F.col("text"), begin + 1, F.col("until") - begin + MARGIN).alias("bytes"))
-    side = F.struct("id", "begin", "inside", "goes_on", "bytes")
-    pairs = cut.groupBy("chain").agg(F.max(F.when(F.col("side") == 0, side)).alias("a"), F.max(F.when(F.col("side") == 1, side)).alias("b"))
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc, begin, at, goes_on, a, other, other_at, b in zip(*(c.to_pylist() for c in batch.columns)):
-                rows += [(doc, begin + s, begin + e, n, alike, other) for s, e, _, n, alike in
-                         align(a, b, at, other_at, least_words, similarity, (begin > 0, goes_on))]
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 6, kinds)],
-                                             names=["doc_id", "start", "end", "n_words", "similarity", "source_doc_id"])
-
-    aligned = pairs.select("a.id", "a.begin", "a.inside", "a.goes_on", "a.bytes", F.col("b.id").alias("other"), F.col("b.inside").alias("other_at"),
-                           F.col("b.bytes").alias("other_bytes")).mapInArrow(
-        work, "doc_id long, start long, end long, n_words long, similarity double, source_doc_id long")
+    firsts = found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where(
+        "first.doc_id < last").select("seed", F.col("first.doc_id").alias("other"), F.col("first.at").alias("other_at"))
+    held = written(found.join(firsts, "seed"), "held-seeds")
+    later = held.where("doc_id > other")
+    aligned = aligned_passages(docs, chains(later.select("doc_id", "other", "at", "nth", "other_at"), least_words), least_words, similarity)
+
+    repeated = written(held.join(open_seeds(later, aligned, least_words), "seed"), "open-seeds")
+    whole = written(whole_runs(docs, repeated.select("doc_id", "nth"), least_words), "whole-runs")
+    matches = seed_pairs(repeated).union(whole.where(F.col("nth") % 8 == 0).select("doc_id", "other", "at", "nth", "other_at"))
+    # one match is enough here: the seeds around it may belong to other documents
+    more = aligned_passages(docs, chains(matches, 0), least_words, similarity)
+    columns = ["doc_id", "start", "end", "n_words", "similarity", "source_doc_id"]
     in_order = Window.partitionBy("doc_id", "other").orderBy("nth")
     exact = whole.withColumn("row", F.col("nth") - F.dense_rank().over(in_order)).groupBy("doc_id", "other", "row").agg(
         F.min("at").cast("long").alias("start"), F.max("until").cast("long").alias("end"), (F.max("nth") - F.min("nth") + least_words).cast("long").alias("n_words")).select(
         "doc_id", "start", "end", "n_words", F.lit(1.0).alias("similarity"), F.col("other").alias("source_doc_id"))
     before = Window.partitionBy("doc_id", "source_doc_id").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
-    return aligned.union(exact).withColumn("covered", F.coalesce(F.max("end").over(before), F.lit(0))).where("end > covered").drop("covered")
+    return aligned.union(more).select(columns).union(exact).withColumn(
+        "covered", F.coalesce(F.max("end").over(before), F.lit(0))).where("end > covered").drop("covered")
 
 
 def without_shared_passages(docs: DataFrame, least_words: int = 50, similarity: float = 0.8) -> DataFrame:
