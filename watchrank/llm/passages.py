@@ -163,8 +163,8 @@ def seed_pairs(repeated: DataFrame) -> DataFrame:
     pairs = written(repeated.withColumn("following", following).select("doc_id", "at", "nth", "other", "seed", F.explode("following").alias("next")).where(
         F.col("next.nth") - F.col("nth") <= NEXT * WINDOW).select(
         "doc_id", "at", "nth", "other", F.col("next.other").alias("next_other"), F.xxhash64("seed", "next.seed").alias("pair")), "seed-pairs")
-    firsts = pairs.groupBy("pair").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where(
-        "first.doc_id < last").select("pair", F.col("first.doc_id").alias("holder"), F.col("first.at").alias("other_at"))
+    firsts = written(pairs.groupBy("pair").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where(
+        "first.doc_id < last").select("pair", F.col("first.doc_id").alias("holder"), F.col("first.at").alias("other_at")), "first-pairs")
     return pairs.join(firsts, "pair").where("doc_id > holder and not (other = holder and next_other = holder)").select(
         "doc_id", F.col("holder").alias("other"), "at", "nth", "other_at")
 
@@ -392,8 +392,9 @@ def shared_passages(docs: DataFrame, least_words: int = 50, similarity: float =
     doc_id aren't compared with one another.
     """
     found = written(seeds(docs), "seeds")
-    firsts = found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where(
-        "first.doc_id < last").select("seed", F.col("first.doc_id").alias("other"), F.col("first.at").alias("other_at"))
+    # a table of its own, so that Spark can split the join where a seed is very frequent
+    firsts = written(found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where(
+        "first.doc_id < last").select("seed", F.col("first.doc_id").alias("other"), F.col("first.at").alias("other_at")), "first-holders")
     held = written(found.join(firsts, "seed"), "held-seeds")
     later = held.where("doc_id > other")
     aligned = aligned_passages(docs, chains(later.select("doc_id", "other", "at", "nth", "other_at"), least_words), least_words, similarity)
