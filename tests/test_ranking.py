@@ -4,6 +4,7 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -154,3 +155,16 @@ def test_dense_index(spark):
     ids = spark.createDataFrame([(x,) for x in [5, 3, 3, 2 ** 40, 7, None, 11]], "k long")
     got = {r["k"]: r["idx"] for r in matrix.dense_index(ids, "k", partitions=3).collect()}
     assert got == {3: 0, 5: 1, 7: 2, 11: 3, 2 ** 40: 4}
+
+
+def test_candidates_come_in_bounded_pieces():
+    """However many subscribers a batch has, a task never holds all their candidates at once."""
+    ids = np.arange(50_000, dtype=np.int64) * 3
+    users = pd.DataFrame({"subsr_id": np.arange(100), "seen": [ids[u:u + 2] for u in range(100)]})
+    count = 0
+    for part in recommend._candidates_fn(lambda: (ids, None, None))(iter([users])):
+        assert len(part) <= recommend.CANDIDATE_ROWS
+        count += len(part)
+        for user in part["subsr_id"].unique():
+            assert not part.loc[part["subsr_id"] == user, "program_id"].isin(ids[user:user + 2]).any()
+    assert count == 100 * (len(ids) - 2)

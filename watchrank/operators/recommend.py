@@ -31,6 +31,8 @@ from watchrank.operators.matrix import dense_index
 ITEM_BLOCK_BYTES = 64 << 20
 # Bytes of the score matrix a task holds at once.
 SCORE_BATCH_BYTES = 64 << 20
+# Candidate rows that a task hands over at once (16 bytes each).
+CANDIDATE_ROWS = 1 << 20
 
 TOPN_SCHEMA = "subsr_id long, program_id long, rank int, pred_rating double, cand_pos long"
 CANDIDATE_SCHEMA = "subsr_id long, program_id long"
@@ -204,15 +206,17 @@ def recommend_top_n(
 def _candidates_fn(get_block):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, _, _ = get_block()
+        step = max(1, CANDIDATE_ROWS // max(1, len(ids)))
         for pdf in batches:
-            us, it = [], []
-            for uid, seen in zip(pdf["subsr_id"].to_numpy(), pdf["seen"].to_numpy()):
-                keep = np.ones(len(ids), dtype=bool)
-                keep[_seen_positions(ids, seen)] = False
-                us.append(np.full(int(keep.sum()), uid, dtype=np.int64))
-                it.append(ids[keep])
-            if us:
-                yield pd.DataFrame({"subsr_id": np.concatenate(us), "program_id": np.concatenate(it)})
+            for start in range(0, len(pdf), step):
+                part = pdf.iloc[start:start + step]
+                keep = np.ones((len(part), len(ids)), dtype=bool)
+                for row, seen in zip(keep, part["seen"].to_numpy()):
+                    row[_seen_positions(ids, seen)] = False
+                user, item = np.nonzero(keep)
+                for a in range(0, len(user), CANDIDATE_ROWS):
+                    yield pd.DataFrame({"subsr_id": part["subsr_id"].to_numpy()[user[a:a + CANDIDATE_ROWS]],
+                                        "program_id": ids[item[a:a + CANDIDATE_ROWS]]})
 
     return run
 
@@ -220,7 +224,8 @@ def _candidates_fn(get_block):
 def unseen_candidates(users: DataFrame, items: DataFrame, seen: DataFrame) -> DataFrame:
     """Every (subscriber, program) with the program among ``items`` and the
     pair not in ``seen``. The output is as large as its definition; it is
-    generated per subscriber against shipped program blocks."""
+    generated for a few subscribers at a time against shipped program blocks, so
+    a task's memory doesn't grow with the catalog."""
     spark = users.sparkSession
     table = items.select(F.col("program_id").alias("id")).where(F.col("id").isNotNull()).distinct().select(
         "id", F.lit(0.0).alias("bias"), F.array().cast("array<double>").alias("factors")
