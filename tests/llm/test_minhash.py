@@ -5,7 +5,9 @@ import re
 
 import pytest
 
-from watchrank.llm.minhash import SKETCH, least_overlap, near_duplicates
+from pyspark.sql import functions as F
+
+from watchrank.llm.minhash import SKETCH, _to_read_again, least_overlap, near_duplicates
 
 SCHEMA = "doc_id long, text string, n long, component_id string, members int"
 
@@ -75,3 +77,9 @@ def test_sketches_hide_no_similar_pair():
         common, own = rng.sample(range(1 << 40), 800), rng.sample(range(1 << 40), 200)
         a, b = set(sorted(common + own[:100])[:SKETCH]), set(sorted(common + own[100:])[:SKETCH])
         assert len(a & b) >= least_overlap(0.8)
+
+
+def test_few_texts_are_moved_to_be_read_again(spark):
+    texts = spark.range(5000).select(F.col("id").alias("doc_id"), F.xxhash64("id").alias("text_hash"))
+    found = {r["doc_id"] for r in _to_read_again(texts, texts.where("doc_id % 100 = 0").select(F.col("text_hash").alias("hash"))).collect()}
+    assert set(range(0, 5000, 100)) <= found and len(found) < 60
