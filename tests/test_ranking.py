@@ -168,3 +168,35 @@ def test_candidates_come_in_bounded_pieces():
         for user in part["subsr_id"].unique():
             assert not part.loc[part["subsr_id"] == user, "program_id"].isin(ids[user:user + 2]).any()
     assert count == 100 * (len(ids) - 2)
+
+
+@pytest.mark.parametrize("clip", [None, (0.0, 1.0)])
+def test_lists_are_exact_without_scoring_every_program(clip):
+    """Scores with many ties, and a tenth of all pairs seen: the lists are those of a full comparison, from a part of the programs."""
+    rng = np.random.default_rng(4)
+    programs, subscribers = 5000, 60
+    factors, bias = rng.integers(-4, 5, (programs, 3)) / 8, rng.integers(0, 40, programs) / 16
+    users, constant = rng.integers(-4, 5, (subscribers, 3)) / 8, rng.integers(-40, 1, subscribers) / 16
+    row, seen = np.nonzero(rng.random((subscribers, programs)) < 0.1)
+    scored = []
+
+    class Counted(list):
+        def __getitem__(self, g):
+            scored.append(len(super().__getitem__(g)))
+            return super().__getitem__(g)
+
+    groups = recommend.ProgramGroups(bias, factors)
+    groups.members = Counted(groups.members)
+    places, scores = groups.best(users, constant, row, seen, 10, clip)
+    every = users @ factors.T + bias + constant[:, None]
+    every = every if clip is None else np.clip(every, *clip)
+    every[row, seen] = -np.inf
+    want = np.argsort(-every, axis=1, kind="stable")[:, :10]
+    assert (places == want).all() and (scores == np.take_along_axis(every, want, 1)).all()
+    assert clip or sum(scored) < programs / 2
+
+
+def test_a_subscriber_who_has_seen_nearly_everything_gets_the_rest():
+    groups = recommend.ProgramGroups(np.arange(300.0), np.zeros((300, 0)))
+    places, scores = groups.best(np.zeros((1, 0)), np.zeros(1), np.zeros(297, int), np.arange(3, 300), 10, None)
+    assert places[0, :3].tolist() == [2, 1, 0] and np.isinf(scores[0, 3:]).all()

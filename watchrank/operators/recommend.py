@@ -3,9 +3,10 @@
 Scoring every (subscriber, program) pair through a join would shuffle a
 users x items table. Instead the program side, a catalog-sized table, is
 shipped to the tasks in blocks of bounded size (the block size is checked
-in bytes before anything is collected), and each task scores its own
-subscribers against the block with one matrix product, masks the
-subscriber's seen programs and keeps the best ``n`` with an exact tie
+in bytes before anything is collected). A task puts a block's programs into
+groups of similar ones, whose centres and extents bound every score in them. A
+subscriber is only scored against the groups that could still change its list, without
+its seen programs, and keeps the best ``n`` with an exact tie
 rule (score descending, then program_id ascending). With more programs
 than one block holds, each block yields a per-subscriber top-n and a
 window over at most ``n * blocks`` rows per subscriber merges them.
@@ -29,8 +30,10 @@ from watchrank.operators.matrix import dense_index
 
 # Bytes of program factors shipped to every task per block.
 ITEM_BLOCK_BYTES = 64 << 20
-# Bytes of the score matrix a task holds at once.
+# Bytes of the bounds and scores a task holds at once.
 SCORE_BATCH_BYTES = 64 << 20
+# Programs in a group, at most.
+GROUP_SIZE = 128
 # Candidate rows that a task hands over at once (16 bytes each).
 CANDIDATE_ROWS = 1 << 20
 
@@ -104,61 +107,130 @@ def _seen_positions(ids: np.ndarray, seen) -> np.ndarray:
     return np.unique(pos[ids[pos] == s])
 
 
+class ProgramGroups:
+    """A block's programs in groups with similar factors and biases, for exact top lists without scoring every program."""
+
+    def __init__(self, bias: np.ndarray, factors: np.ndarray):
+        self.bias, self.factors = bias, factors
+        values = np.column_stack((factors, bias))
+        self.members, centres, extents = [], [], []
+        waiting = [np.arange(len(bias))] if len(bias) else []
+        while waiting:
+            at = waiting.pop()
+            own = values[at]
+            low, high = own.min(0), own.max(0)
+            if len(at) <= GROUP_SIZE:
+                self.members.append(at)
+                centres.append((low + high) / 2)
+                extents.append((high - low) / 2)
+                continue
+            widest = int(np.argmax(high - low))
+            if low[widest] == high[widest]:  # equal programs stay in order of their ids
+                waiting += [at[len(at) // 2:], at[:len(at) // 2]]
+                continue
+            column = own[:, widest]
+            middle = np.partition(column, len(at) // 2)[len(at) // 2]
+            left = column < middle if low[widest] < middle else column <= middle
+            waiting += [at[~left], at[left]]
+        self.centres, self.extents = (np.array(x).reshape(-1, values.shape[1]) for x in (centres, extents))
+        self.radius = np.array([np.sqrt(((factors[at] - centre[:-1]) ** 2).sum(1).max()) for at, centre in zip(self.members, self.centres)])
+        self.first = np.array([at[0] for at in self.members])
+        self.equal = ~self.extents.any(1)
+        self.group, self.place = np.empty(len(bias), np.int64), np.empty(len(bias), np.int64)
+        for g, at in enumerate(self.members):
+            self.group[at], self.place[at] = g, np.arange(len(at))
+
+    def bounds(self, users: np.ndarray, constant: np.ndarray, clip) -> np.ndarray:
+        """No program of a group (row) has a higher score for a subscriber (column), but for rounding."""
+        spread = np.minimum(self.extents[:, :-1] @ np.abs(users).T, self.radius[:, None] * np.sqrt((users ** 2).sum(1)))
+        top = self.centres[:, :-1] @ users.T + self.centres[:, -1:] + self.extents[:, -1:] + spread + constant
+        return top if clip is None else np.clip(top, clip[0], clip[1])
+
+    def best(self, users: np.ndarray, constant: np.ndarray, row: np.ndarray, seen: np.ndarray, n: int, clip) -> tuple[np.ndarray, np.ndarray]:
+        """Places and scores of each subscriber's ``n`` best programs, but for those in ``seen`` (of the subscribers in ``row``).
+
+        Where there are fewer, the rest has the score minus infinity.
+        """
+        found = np.full((len(users), n), len(self.bias)), np.full((len(users), n), -np.inf)
+        if not len(users) or not self.members or not n:
+            return found
+        places, scores = found
+        order = np.argsort(self.group[seen], kind="stable")
+        row, seen = row[order], seen[order]
+        starts = np.searchsorted(self.group[seen], np.arange(len(self.members) + 1))
+        line = np.full(len(users), -1)
+
+        def visit(who: np.ndarray, g: int) -> None:
+            at = self.members[g]
+            own = users[who] @ self.factors[at].T + self.bias[at] + constant[who, None]
+            if clip is not None:
+                np.clip(own, clip[0], clip[1], out=own)
+            line[who] = np.arange(len(who))
+            hidden = slice(starts[g], starts[g + 1])
+            known = line[row[hidden]] >= 0
+            own[line[row[hidden]][known], self.place[seen[hidden]][known]] = -np.inf
+            line[who] = -1
+            top = np.argsort(-own, axis=1, kind="stable")[:, :n]
+            both = np.hstack((places[who], at[top])), np.hstack((scores[who], np.take_along_axis(own, top, 1)))
+            kept = np.lexsort((both[0], -both[1]), axis=-1)[:, :n]
+            places[who], scores[who] = (np.take_along_axis(x, kept, 1) for x in both)
+
+        bounds = self.bounds(users, constant, clip)
+        nearest = bounds.argmax(0)
+        for g in np.unique(nearest):
+            visit(np.flatnonzero(nearest == g), g)
+        slack = 1e-9 * (1 + np.abs(bounds).max(0))
+        for g in np.argsort(-(bounds - scores[:, -1]).max(1), kind="stable"):
+            least, bound = scores[:, -1], bounds[g]
+            open_ = (bound >= least - slack) & (nearest != g)
+            # A group that can at most draw level changes nothing if its programs come later.
+            level = self.equal[g] | (bound == clip[1] if clip is not None else False)
+            open_ &= ~(level & (bound <= least) & (self.first[g] > places[:, -1]))
+            if open_.any():
+                visit(np.flatnonzero(open_), g)
+        return found
+
+
 def _score_fn(get_block, offset: int, n: int, rank: int, mean: float, clip):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, ibias, q = get_block()
-        n_items = len(ids)
-        step = max(1, SCORE_BATCH_BYTES // max(1, 8 * n_items))
+        groups = ProgramGroups(ibias, q)
+        step = max(1, SCORE_BATCH_BYTES // (8 * max(GROUP_SIZE, 4 * len(groups.members))))
         for pdf in batches:
             for start in range(0, len(pdf), step):
                 part = pdf.iloc[start:start + step]
-                yield _rank_chunk(part, ids, ibias, q, offset, n, rank, mean, clip)
+                yield _rank_chunk(part, ids, groups, offset, n, rank, mean, clip)
 
     return run
 
 
-def _rank_chunk(part, ids, ibias, q, offset, n, rank, mean, clip) -> pd.DataFrame:
-    m, n_items = len(part), len(ids)
+def _rank_chunk(part, ids, groups: ProgramGroups, offset, n, rank, mean, clip) -> pd.DataFrame:
+    m = len(part)
     p = np.zeros((m, rank))
     has = part["factors"].notna().to_numpy()
     if rank and has.any():
         p[has] = np.stack(part["factors"][has].to_numpy()).astype(np.float64)
-    ubias = part["bias"].fillna(0.0).to_numpy(dtype=np.float64)
-    scores = p @ q.T + ibias[None, :] + ubias[:, None] + mean
-    if clip is not None:
-        np.clip(scores, clip[0], clip[1], out=scores)
-    users, items, ranks, preds, cpos = [], [], [], [], []
-    k = min(n, n_items)
-    for r, (uid, seen) in enumerate(zip(part["subsr_id"].to_numpy(), part["seen"].to_numpy())):
-        row = scores[r]
-        sp = _seen_positions(ids, seen)
-        row[sp] = -np.inf
-        if k == 0:
-            continue
-        kth = np.partition(row, n_items - k)[n_items - k]
-        cand = np.nonzero((row >= kth) & np.isfinite(row))[0]
-        order = np.lexsort((cand, -row[cand]))[:n]
-        chosen = cand[order]
-        users.append(np.full(len(chosen), uid, dtype=np.int64))
-        items.append(ids[chosen])
-        ranks.append(np.arange(1, len(chosen) + 1, dtype=np.int32))
-        preds.append(row[chosen])
-        # Position among this subscriber's candidates sorted by program_id.
-        below = 0
-        if offset and seen is not None and len(seen):
-            # Seen programs of earlier blocks (all lie in the candidate universe).
-            below = int(np.sum(np.asarray(seen, dtype=np.int64) < ids[0]))
-        cpos.append(offset + chosen - np.searchsorted(np.sort(sp), chosen) - below)
-    if not users:
-        return pd.DataFrame({"subsr_id": pd.Series([], dtype="int64"), "program_id": pd.Series([], dtype="int64"),
-                             "rank": pd.Series([], dtype="int32"), "pred_rating": pd.Series([], dtype="float64"),
-                             "cand_pos": pd.Series([], dtype="int64")})
+    constant = part["bias"].fillna(0.0).to_numpy(dtype=np.float64) + mean
+    lists = [() if seen is None else seen for seen in part["seen"].to_numpy()]
+    row = np.repeat(np.arange(m), [len(seen) for seen in lists])
+    seen = np.concatenate([np.empty(0, np.int64), *lists]).astype(np.int64)
+    # Seen programs of earlier blocks (all lie in the candidate universe).
+    below = np.bincount(row[seen < ids[0]], minlength=m) if offset else np.zeros(m, np.int64)
+    at = np.searchsorted(ids, seen)
+    here = at < len(ids)
+    here[here] = ids[at[here]] == seen[here]
+    hidden = np.unique(row[here] * len(ids) + at[here])
+    places, scores = groups.best(p, constant, hidden // max(1, len(ids)), hidden % max(1, len(ids)), n, clip)
+    user, rank_ = np.nonzero(np.isfinite(scores))
+    chosen = places[user, rank_]
+    # Position among this subscriber's candidates sorted by program_id.
+    earlier = np.searchsorted(hidden, user * len(ids) + chosen) - np.searchsorted(hidden, user * len(ids))
     return pd.DataFrame({
-        "subsr_id": np.concatenate(users),
-        "program_id": np.concatenate(items),
-        "rank": np.concatenate(ranks),
-        "pred_rating": np.concatenate(preds),
-        "cand_pos": np.concatenate(cpos).astype(np.int64),
+        "subsr_id": part["subsr_id"].to_numpy(dtype=np.int64)[user],
+        "program_id": ids[chosen],
+        "rank": (rank_ + 1).astype(np.int32),
+        "pred_rating": scores[user, rank_],
+        "cand_pos": (offset + chosen - earlier - below[user]).astype(np.int64),
     })
 
 
